@@ -3,6 +3,9 @@ stay inside whole-stage code generation."""
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -82,3 +85,38 @@ def composite_key(*parts: str | Column, what: str = "key") -> Column:
     """Zero-padded code parts concatenated and read as one integer, so that
     ``'01'`` and ``'0000040'`` give ``10000040``."""
     return whole_number(F.concat(*[_col(p) for p in parts]), what)
+
+
+def sql_literal(value) -> str:
+    """A Python constant as Spark SQL literal text.  Long constant lists
+    go to Spark as one expression string instead of one column object per
+    element."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, bool):
+        return "TRUE" if value else "FALSE"
+    if isinstance(value, dt.datetime):
+        return f"TIMESTAMP_NTZ'{value.isoformat(sep=' ')}'"
+    if isinstance(value, dt.date):
+        return f"DATE'{value.isoformat()}'"
+    if isinstance(value, (int, float)):
+        return repr(value)
+    text = str(value).replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{text}'"
+
+
+def quoted_name(name: str) -> str:
+    """A column name as a backquoted identifier (dots stay literal)."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def string_array(values) -> Column:
+    """A constant array of strings, passed to Spark as one JSON literal."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+
+
+def is_in(c: str, values) -> Column:
+    """``c IN (values)`` as one expression; pushed to the scan like
+    ``Column.isin``."""
+    listed = ", ".join(sql_literal(v) for v in values)
+    return F.expr(f"{quoted_name(c)} IN ({listed})")

@@ -11,16 +11,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casewatch.functions.expressions import quoted_name, sql_literal
+
 # Widest report that is pivoted into columns; wider ones are published long.
 MAX_WIDE_COLUMNS = 10_000
 
 
 def unpivot_panel(
-    df: DataFrame, ids: Sequence[str], values: Sequence[str], name: str, value: str
+    df: DataFrame,
+    ids: Sequence[str],
+    values: Sequence[str],
+    name: str,
+    value: str,
+    keys: Sequence | None = None,
 ) -> DataFrame:
-    """Wide to long, keeping blank cells as NULL rows.  A narrow operation:
-    no shuffle, each input row expands in place."""
-    return df.unpivot(list(ids), list(values), name, value)
+    """Wide to long, keeping blank cells as NULL rows: one row per input row
+    and value column, ``name`` holding the column's key (``keys[i]``, by
+    default the column name).  A narrow ``stack`` generator: no shuffle,
+    each input row expands in place."""
+    keys = list(values) if keys is None else list(keys)
+    if len(keys) != len(values):
+        raise ValueError("one key per value column")
+    if not values:
+        raise ValueError("no value columns to unpivot")
+    pairs = ", ".join(f"{sql_literal(k)}, {quoted_name(v)}" for k, v in zip(keys, values))
+    stack = f"stack({len(values)}, {pairs}) AS ({quoted_name(name)}, {quoted_name(value)})"
+    return df.selectExpr(*[quoted_name(i) for i in ids], stack)
 
 
 def distinct_labels(df: DataFrame, column: str, max_labels: int = MAX_WIDE_COLUMNS) -> list:

@@ -25,6 +25,7 @@ from casewatch.functions.dates import first_kept_date, snapshot_key
 from casewatch.functions.expressions import location_label, parent_code, per_capita_rate
 from casewatch.operators.checks import FeedError, require_no_rows, require_rows
 from casewatch.operators.joins import broadcast_if_bounded, lookup_region
+from casewatch.operators.reshape import unpivot_panel
 from casewatch.operators.panel import rolling_change, running_total, sum_to_parent, tag, trailing_days
 
 # Day columns of a snapshot: ``d`` then the date as yyyyMMdd.
@@ -95,10 +96,10 @@ def daily_long(feed: DataFrame, catalogue: DataFrame, as_of: dt.datetime, check_
             "two municipal codes share one label",
         )
     ids = ["cve_ent", "poblacion", "state", "location"]
-    long = places.unpivot(ids, [name for name, _ in days], "_day", "daily")
+    long = unpivot_panel(places, ids, [name for name, _ in days], "date", "daily", keys=[d for _, d in days])
     return long.select(
         F.col("cve_ent").cast("long").alias("cve_ent"),
-        F.to_date(F.substring("_day", 2, 8), "yyyyMMdd").alias("date"),
+        "date",
         F.col("daily").cast("long").alias("daily"),
         F.col("poblacion").cast("long").alias("poblacion"),
         "state",
@@ -197,11 +198,13 @@ def all_snapshots_long(feed: DataFrame) -> DataFrame:
     """Every snapshot unpivoted: one row per snapshot, code and day column
     dated before that snapshot's date."""
     days = day_columns(feed)
-    long = feed.unpivot(["snapshot", *ID_COLUMNS], [name for name, _ in days], "_day", "daily")
+    long = unpivot_panel(
+        feed, ["snapshot", *ID_COLUMNS], [name for name, _ in days], "date", "daily", keys=[d for _, d in days]
+    )
     long = long.select(
         "snapshot",
         F.col("cve_ent").cast("long").alias("cve_ent"),
-        F.to_date(F.substring("_day", 2, 8), "yyyyMMdd").alias("date"),
+        "date",
         F.col("daily").cast("long").alias("daily"),
         F.col("poblacion").cast("long").alias("poblacion"),
         "nombre",

@@ -38,7 +38,7 @@ from casewatch.operators.panel import (
     trailing_days,
 )
 from casewatch.sources.census import keyed_census
-from casewatch.sources.county_reports import require_daily_files, us_lines
+from casewatch.sources.county_reports import require_daily_files, us_lines, with_report_date
 
 # State and county reports keep dates after as_of minus this many days.
 RETENTION_DAYS = 369
@@ -56,6 +56,14 @@ def window_lines(reports: DataFrame, as_of: dt.datetime, check_files: bool = Tru
     return us_lines(reports, first, last)
 
 
+def unstamped_window_lines(reports: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """As ``window_lines`` but keyed by file, for collapsing before the
+    report date is parsed."""
+    first, last = report_file_dates(as_of)
+    require_daily_files(reports, first, last)
+    return us_lines(reports, first, last, stamp=False)
+
+
 def repaired_lines(lines: DataFrame) -> DataFrame:
     """Row-level key repair: ``fips_filled`` is the line's code, else the
     smallest code of its combined key in ``lines``.  Lines without a
@@ -71,19 +79,23 @@ def repaired_lines(lines: DataFrame) -> DataFrame:
 
 
 def collapsed_lines(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Lines collapsed per key, date, code, state and unassigned flag, with
+    """Lines collapsed per key, file, code, state and unassigned flag, with
     repaired codes.
 
     ``confirmed`` is the sum over the collapsed lines (NULL only if all were
     NULL) and ``lines`` how many there were, so that each repeated line still
-    counts once in every sum.
+    counts once in every sum.  Lines may carry ``report_date`` or, still
+    unparsed, ``source_file``; the date is then parsed after collapsing.
     """
     keys = list(keys)
+    file_col = "report_date" if "report_date" in lines.columns else "source_file"
     lines = lines.where(F.col("combined_key").isNotNull())
     unassigned = F.coalesce(F.col("admin2") == F.lit(UNASSIGNED), F.lit(False))
     collapsed = lines.groupBy(
-        *keys, "combined_key", "report_date", "fips", "province_state", unassigned.alias("unassigned")
+        *keys, "combined_key", file_col, "fips", "province_state", unassigned.alias("unassigned")
     ).agg(F.sum("confirmed").alias("confirmed"), F.count(F.lit(1)).alias("lines"))
+    if file_col == "source_file":
+        collapsed = with_report_date(collapsed).where(F.col("report_date").isNotNull())
     per_key = Window.partitionBy(*keys, "combined_key")
     filled = F.coalesce(F.col("fips"), F.min("fips").over(per_key)).cast("long")
     return collapsed.withColumn("fips_filled", filled)
@@ -136,7 +148,7 @@ def incidence_detail(totals: DataFrame, key: str, keys: Sequence[str] = (), rows
 
 
 def _joined_for_run(reports: DataFrame, census: DataFrame, as_of: dt.datetime) -> DataFrame:
-    return joined_lines(collapsed_lines(window_lines(reports, as_of)), census)
+    return joined_lines(collapsed_lines(unstamped_window_lines(reports, as_of)), census)
 
 
 def _first(as_of: dt.datetime) -> dt.date:
@@ -186,8 +198,9 @@ def incidence_by_level(reports: DataFrame, census: DataFrame, as_of: dt.datetime
 
 
 def all_dates_lines(reports: DataFrame) -> DataFrame:
-    """US lines of every file in the feed; gaps between files are allowed."""
-    return us_lines(reports)
+    """US lines of every file in the feed, keyed by file; gaps between
+    files are allowed and files not named by a date are skipped."""
+    return us_lines(reports, stamp=False)
 
 
 def state_incidence_all_dates(reports: DataFrame, census: DataFrame) -> DataFrame:
@@ -277,7 +290,7 @@ def reporting_counties(reports: DataFrame) -> DataFrame:
 def unmatched_report_keys(reports: DataFrame, census: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Combined keys with lines lost at the census join: the smallest lost
     code (NULL if only blanks) and how many lines are lost."""
-    collapsed = collapsed_lines(window_lines(reports, as_of))
+    collapsed = collapsed_lines(unstamped_window_lines(reports, as_of))
     codes = broadcast_if_bounded(
         keyed_census(census).select(F.col("fips").alias("fips_filled")).distinct().withColumn("_matched", F.lit(True))
     )

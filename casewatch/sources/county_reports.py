@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casewatch.functions.dates import file_name_for
+from casewatch.functions.expressions import is_in
 from casewatch.operators.checks import FeedError
 
 # Columns of a report line that the incidence reports read.
@@ -42,37 +43,62 @@ def _stamped(reports: DataFrame) -> DataFrame:
     return reports.withColumn("report_date", report_date_of("source_file"))
 
 
-def lines_between(reports: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    """All lines (every country) of the files dated ``first`` to ``last``."""
+def file_key(reports: DataFrame) -> str:
+    """The column naming a line's file: ``report_date`` on an ingested
+    table, else ``source_file``.  Grouping by it before parsing dates keeps
+    the parse off the per-line path."""
+    return "report_date" if "report_date" in reports.columns else "source_file"
+
+
+def with_report_date(df: DataFrame) -> DataFrame:
+    """Stamp ``report_date`` from ``source_file`` (once the rows are few)."""
+    if "report_date" in df.columns:
+        return df
+    return df.withColumn("report_date", report_date_of("source_file")).drop("source_file")
+
+
+def _in_range(reports: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     if "report_date" in reports.columns:
         return reports.where(F.col("report_date").between(F.lit(first), F.lit(last)))
     names = [file_name_for(d) for d in days_between(first, last)]
-    return _stamped(reports.where(F.col("source_file").isin(names)))
+    return reports.where(is_in("source_file", names))
 
 
-def us_lines(reports: DataFrame, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
-    """US lines stamped with their file's date, for a file-date range or for
-    every file (``first`` and ``last`` omitted)."""
-    if first is None:
-        lines = _stamped(reports).where(F.col("report_date").isNotNull())
-    else:
-        lines = lines_between(reports, first, last)
+def lines_between(reports: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """All lines (every country) of the files dated ``first`` to ``last``."""
+    return _stamped(_in_range(reports, first, last))
+
+
+def us_lines(
+    reports: DataFrame, first: dt.date | None = None, last: dt.date | None = None, stamp: bool = True
+) -> DataFrame:
+    """US lines of a file-date range, or of every file (``first`` and
+    ``last`` omitted).  With ``stamp`` each line gets ``report_date``;
+    otherwise it keeps its file key, for callers that aggregate first."""
+    lines = reports if first is None else _in_range(reports, first, last)
     lines = lines.where(F.col("country_region") == F.lit(US))
-    return lines.select("report_date", *LINE_COLUMNS)
+    key = file_key(reports)
+    lines = lines.select(key, *LINE_COLUMNS)
+    if not stamp:
+        return lines
+    lines = with_report_date(lines)
+    return lines.where(F.col("report_date").isNotNull()).select("report_date", *LINE_COLUMNS)
 
 
 def daily_file_counts(reports: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """One row per calendar date of the range: lines in that date's file,
     US lines among them, and whether the file is present at all."""
     spark = reports.sparkSession
-    counts = (
-        lines_between(reports, first, last)
-        .groupBy("report_date")
+    key = file_key(reports)
+    per_file = (
+        _in_range(reports, first, last)
+        .groupBy(key)
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.count(F.when(F.col("country_region") == F.lit(US), 1)).alias("us_rows"),
         )
     )
+    counts = with_report_date(per_file)
     n_days = (last - first).days + 1
     calendar = spark.range(n_days).select(
         F.date_add(F.lit(first), F.col("id").cast("int")).alias("report_date")
@@ -87,15 +113,16 @@ def daily_file_counts(reports: DataFrame, first: dt.date, last: dt.date) -> Data
 
 
 def require_daily_files(reports: DataFrame, first: dt.date, last: dt.date) -> None:
-    """Fail before any report is computed if a file of the range has no line."""
-    missing = (
-        daily_file_counts(reports, first, last)
-        .where(~F.col("present"))
-        .select("report_date")
-        .orderBy("report_date")
-        .limit(10)
-        .collect()
-    )
+    """Fail before any report is computed if a file of the range has no
+    line.  One aggregate over the file key; the present keys (at most one
+    per day of the range) are compared on the driver."""
+    key = file_key(reports)
+    present = {r[0] for r in _in_range(reports, first, last).select(key).distinct().collect()}
+    wanted = days_between(first, last)
+    if key == "source_file":
+        missing = [d for d in wanted if file_name_for(d) not in present]
+    else:
+        missing = [d for d in wanted if d not in present]
     if missing:
-        days = ", ".join(str(r[0]) for r in missing)
-        raise FeedError(f"daily report files missing for {days}")
+        days = ", ".join(str(d) for d in missing[:10])
+        raise FeedError(f"{len(missing)} daily report files missing, first: {days}")

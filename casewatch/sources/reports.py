@@ -15,7 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewatch.operators.reshape import distinct_labels
+from casewatch.functions.expressions import quoted_name, string_array
+from casewatch.operators.reshape import distinct_labels, unpivot_panel
 
 
 def csv_field(c: Column) -> Column:
@@ -53,7 +54,7 @@ def wide_csv_lines(
     cells = report.groupBy(row).agg(
         F.map_from_entries(F.collect_list(F.struct(F.col(column), csv_field(F.col(value))))).alias("_m")
     )
-    layout = F.array(*[F.lit(label) for label in labels]) if labels else F.array().cast("array<string>")
+    layout = string_array(labels)
     fields = F.transform(layout, lambda k: F.coalesce(F.try_element_at(F.col("_m"), k), F.lit("")))
     row_text = csv_field(F.date_format(row, "yyyy-MM-dd") if row == "date" else F.col(row))
     body = cells.select(
@@ -105,11 +106,6 @@ def publish_csv(df: DataFrame, path: str, order: Sequence[str]) -> None:
     )
 
 
-def quoted(name: str) -> str:
-    """A column name as a backquoted identifier (dots stay literal)."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def read_wide_report(
     spark: SparkSession,
     path: str,
@@ -130,12 +126,10 @@ def read_wide_report(
         .option("enforceSchema", False)
         .csv(path)
     )
-    keep = [c for c in wide.columns if c not in ignore]
-    wide = wide.select(*[F.col(quoted(c)) for c in keep])
-    labels = [c for c in keep if c != row_header]
-    long = wide.unpivot([F.col(quoted(row_header))], [F.col(quoted(c)) for c in labels], column, "_text")
+    labels = [c for c in wide.columns if c not in ignore and c != row_header]
+    long = unpivot_panel(wide, [row_header], labels, column, "_text")
     return long.select(
         F.col(column),
-        F.to_date(F.col(quoted(row_header)), "yyyy-MM-dd").alias("date"),
+        F.to_date(F.col(quoted_name(row_header)), "yyyy-MM-dd").alias("date"),
         F.col("_text").try_cast("double").alias(value),
     )
