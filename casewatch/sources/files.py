@@ -72,6 +72,9 @@ def scan_daily_files(
         ).otherwise(F.raise_error(F.concat(F.lit(f"column {name} missing in "), F.col("_file"))))
         if isinstance(dtype, T.DoubleType):
             picked[name] = nan_to_null(F.when(value != "", value).try_cast(dtype))
+        elif isinstance(dtype, T.NumericType):
+            # Blank and NaN counts are missing; any other malformed text fails the scan.
+            picked[name] = F.when(~value.isin("", "NaN"), value).cast(dtype)
         else:
             picked[name] = F.when(value != "", value).cast(dtype)
     day = F.to_date(F.regexp_extract("_file", date_pattern, 1), date_format)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewatch.functions.expressions import quoted_name, string_array
-from casewatch.operators.reshape import distinct_labels, unpivot_panel
+from casewatch.operators.reshape import MAX_WIDE_COLUMNS, distinct_labels, unpivot_panel
 
 
 def csv_field(c: Column) -> Column:
@@ -116,20 +116,30 @@ def read_wide_report(
 ) -> DataFrame:
     """A published wide report as long rows ``(location, date, value)``.
 
-    An ``id`` column, if present, is ignored.  Blank cells come back as NULL
-    rows, as the wide file cannot tell a blank cell from an absent one.
+    The file is read by position and its labels are taken from its own
+    header line, so labels that differ only in case, or hold dots and
+    quotes, stay distinct.  An ``id`` column, if present, is ignored.  Blank
+    cells come back as NULL rows, as the wide file cannot tell a blank cell
+    from an absent one.  Several files under ``path`` must share one header.
     """
-    wide = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("enforceSchema", False)
-        .csv(path)
+    raw = spark.read.option("header", False).option("escape", '"').option("multiLine", True).csv(path)
+    positional = raw.columns
+    cells = F.array(*[F.col(c) for c in positional])
+    is_header = F.coalesce(F.array_contains(cells, row_header), F.lit(False))
+    headers = [list(r[0]) for r in raw.where(is_header).select(cells).distinct().limit(2).collect()]
+    if len(headers) != 1:
+        raise ValueError(f"{path}: expected one shared header line, found {len(headers)}")
+    header = headers[0]
+    if len(header) > MAX_WIDE_COLUMNS + 2:
+        raise ValueError(f"{path}: more than {MAX_WIDE_COLUMNS} report columns")
+    row_at = header.index(row_header)
+    picked = [i for i, name in enumerate(header) if i != row_at and name not in ignore and name is not None]
+    body = raw.where(~is_header)
+    long = unpivot_panel(
+        body, [positional[row_at]], [positional[i] for i in picked], column, "_text", keys=[header[i] for i in picked]
     )
-    labels = [c for c in wide.columns if c not in ignore and c != row_header]
-    long = unpivot_panel(wide, [row_header], labels, column, "_text")
     return long.select(
         F.col(column),
-        F.to_date(F.col(quoted_name(row_header)), "yyyy-MM-dd").alias("date"),
+        F.to_date(F.col(positional[row_at]), "yyyy-MM-dd").alias("date"),
         F.col("_text").try_cast("double").alias(value),
     )

@@ -19,8 +19,17 @@ def _cases():
 CASES = _cases()
 
 
-def test_cases_cover_the_reports():
-    assert len(CASES) >= 45
+# SQL text that is not a whole report: a shared fragment, the exact count
+# behind an approximate report, and the statement of a job's final panel.
+NOT_REPORTS = {"ANCHOR_CTE", "US_REPORTING_COUNTIES_EXACT", "MX_SNAPSHOT_PANEL_MERGE"}
+
+
+def test_every_statement_belongs_to_a_report():
+    for module in (world_sql, canada_sql, mexico_sql, us_sql):
+        for name in vars(module):
+            if name.isupper() and not name.startswith("_") and name not in NOT_REPORTS:
+                assert hasattr(from_tables, name.lower()), f"{module.__name__}.{name} has no report"
+    assert len(CASES) >= 40
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
