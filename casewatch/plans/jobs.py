@@ -225,7 +225,7 @@ def _us_reports(spark: SparkSession, reports: DataFrame, census: DataFrame, run:
 
     def joined() -> DataFrame:
         if "joined" not in state:
-            lines = us.collapsed_lines(us.unstamped_window_lines(reports, as_of))
+            lines = us.collapsed_lines(us.unstamped_window_lines(reports, as_of), dated=True)
             state["joined"] = store(us.joined_lines(lines, census), f"{run}/_work/us_joined")
         return state["joined"]
 

@@ -78,7 +78,7 @@ def repaired_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def collapsed_lines(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def collapsed_lines(lines: DataFrame, keys: Sequence[str] = (), dated: bool = False) -> DataFrame:
     """Lines collapsed per key, file, code, state and unassigned flag, with
     repaired codes.
 
@@ -86,6 +86,10 @@ def collapsed_lines(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     NULL) and ``lines`` how many there were, so that each repeated line still
     counts once in every sum.  Lines may carry ``report_date`` or, still
     unparsed, ``source_file``; the date is then parsed after collapsing.
+    ``dated`` says every file name is already known to be a valid date (a
+    run's own file list), so lines of other files need not be screened out:
+    that screen would otherwise be pushed below the collapse and parse a
+    date on every line.
     """
     keys = list(keys)
     file_col = "report_date" if "report_date" in lines.columns else "source_file"
@@ -95,7 +99,9 @@ def collapsed_lines(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         *keys, "combined_key", file_col, "fips", "province_state", unassigned.alias("unassigned")
     ).agg(F.sum("confirmed").alias("confirmed"), F.count(F.lit(1)).alias("lines"))
     if file_col == "source_file":
-        collapsed = with_report_date(collapsed).where(F.col("report_date").isNotNull())
+        collapsed = with_report_date(collapsed)
+        if not dated:
+            collapsed = collapsed.where(F.col("report_date").isNotNull())
     per_key = Window.partitionBy(*keys, "combined_key")
     filled = F.coalesce(F.col("fips"), F.min("fips").over(per_key)).cast("long")
     return collapsed.withColumn("fips_filled", filled)
@@ -148,7 +154,7 @@ def incidence_detail(totals: DataFrame, key: str, keys: Sequence[str] = (), rows
 
 
 def _joined_for_run(reports: DataFrame, census: DataFrame, as_of: dt.datetime) -> DataFrame:
-    return joined_lines(collapsed_lines(unstamped_window_lines(reports, as_of)), census)
+    return joined_lines(collapsed_lines(unstamped_window_lines(reports, as_of), dated=True), census)
 
 
 def _first(as_of: dt.datetime) -> dt.date:
@@ -290,7 +296,7 @@ def reporting_counties(reports: DataFrame) -> DataFrame:
 def unmatched_report_keys(reports: DataFrame, census: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Combined keys with lines lost at the census join: the smallest lost
     code (NULL if only blanks) and how many lines are lost."""
-    collapsed = collapsed_lines(unstamped_window_lines(reports, as_of))
+    collapsed = collapsed_lines(unstamped_window_lines(reports, as_of), dated=True)
     codes = broadcast_if_bounded(
         keyed_census(census).select(F.col("fips").alias("fips_filled")).distinct().withColumn("_matched", F.lit(True))
     )

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewatch.functions.expressions import quoted_name, string_array
+from casewatch.functions.expressions import quoted_name
 from casewatch.operators.reshape import MAX_WIDE_COLUMNS, distinct_labels, unpivot_panel
 
 
@@ -41,26 +41,51 @@ def wide_csv_lines(
     value: str = "incidence",
     row_header: str = "date",
 ) -> DataFrame:
-    """The lines of a wide CSV, in order: ``(_order, value)``.
+    """The lines of a wide CSV, in order: ``(_part, _order, value)``.
 
     ``labels`` fixes the columns (for example the locations seen before a
     date trim, which then stay as blank columns); by default they are the
-    report's distinct locations, sorted.  A repeated row/label cell fails.
+    report's distinct locations, sorted.  Each cell is joined to its column
+    position (the label list is bounded and broadcast), a line's cells are
+    sorted by position, and each cell is written after as many commas as
+    columns since the previous present cell, so a line costs time linear in
+    its cells.  A repeated row/label cell, or a label outside ``labels``,
+    fails the job.
     """
     if labels is None:
         labels = distinct_labels(report, column)
     labels = list(labels)
+    if len(set(labels)) != len(labels):
+        raise ValueError("report column labels must be distinct")
+    if len(labels) > MAX_WIDE_COLUMNS:
+        raise ValueError(f"more than {MAX_WIDE_COLUMNS} report columns; publish long")
     spark = report.sparkSession
-    cells = report.groupBy(row).agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col(column), csv_field(F.col(value))))).alias("_m")
+    n = len(labels)
+    positions = spark.createDataFrame(
+        [(label, i + 1) for i, label in enumerate(labels)], f"{quoted_name('_label')} string, _pos int"
     )
-    layout = string_array(labels)
-    fields = F.transform(layout, lambda k: F.coalesce(F.try_element_at(F.col("_m"), k), F.lit("")))
+    placed = report.join(F.broadcast(positions), F.col(column) == F.col("_label"), "left")
+    pos = F.coalesce(
+        F.col("_pos"), F.raise_error(F.concat(F.lit("report label outside the columns: "), F.col(column).cast("string")))
+    )
+    cells = placed.groupBy(row).agg(
+        F.sort_array(F.collect_list(F.struct(pos.alias("p"), csv_field(F.col(value)).alias("t")))).alias("_c")
+    )
+
+    def piece(cell: Column, i: Column) -> Column:
+        before = F.when(i == 0, F.lit(0)).otherwise(F.col("_c")[i - 1]["p"])
+        gap = cell["p"] - before
+        text = F.concat(F.repeat(F.lit(","), gap), cell["t"])
+        repeated = F.raise_error(F.concat(F.lit("repeated report cell for label position "), cell["p"].cast("string")))
+        return F.when(gap > 0, text).otherwise(repeated)
+
+    last = F.element_at(F.col("_c"), -1)["p"]
     row_text = csv_field(F.date_format(row, "yyyy-MM-dd") if row == "date" else F.col(row))
+    line = F.concat(row_text, F.array_join(F.transform("_c", piece), ""), F.repeat(F.lit(","), F.lit(n) - last))
     body = cells.select(
         F.lit(1).alias("_part"),
         F.col(row).cast("string").alias("_order"),
-        F.concat_ws(",", F.concat(F.array(row_text), fields)).alias("value"),
+        line.alias("value"),
     )
     header_text = ",".join([_header_field(row_header)] + [_header_field(x) for x in labels])
     header = spark.range(1).select(

@@ -102,3 +102,22 @@ def test_read_back_ignores_id(spark, scratch):
         ("X", dt.date(2021, 1, 1), None),
         ("X", dt.date(2021, 1, 2), 1.0),
     ]
+
+
+def test_wide_csv_exact_text(spark, scratch):
+    d1, d2 = dt.date(2021, 1, 1), dt.date(2021, 1, 2)
+    report = spark.createDataFrame(
+        [("b", d1, 2.0), ("d", d1, None), ("a", d2, 0.5), ("d", d2, 4.0)], "location string, date date, incidence double"
+    )
+    path = os.path.join(scratch, "exact")
+    publish_wide_csv(report, path, labels=["a", "b", "c", "d", "e"])
+    part = [f for f in os.listdir(path) if f.startswith("part-")][0]
+    with open(os.path.join(path, part), encoding="utf-8") as f:
+        assert f.read().splitlines() == ["date,a,b,c,d,e", "2021-01-01,,2.0,,,", "2021-01-02,0.5,,,4.0,"]
+
+
+def test_wide_csv_rejects_label_outside_columns(spark, scratch):
+    d = dt.date(2021, 1, 1)
+    report = spark.createDataFrame([("a", d, 1.0), ("z", d, 2.0)], "location string, date date, incidence double")
+    with pytest.raises(Exception):
+        publish_wide_csv(report, os.path.join(scratch, "outside"), labels=["a", "b"])
