@@ -76,6 +76,12 @@ def ca_province_incidence(spark: SparkSession, tables_dir: str, as_of: dt.dateti
     return canada.province_incidence(_t(spark, tables_dir, "province_rates"), as_of)
 
 
+def ca_province_lookback(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Each province's incidence at the nine look-back dates of the national
+    table, chosen on the provincial report's own dates."""
+    return world.country_lookback(canada.province_incidence(_t(spark, tables_dir, "province_rates"), as_of))
+
+
 def ca_province_rates_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     return canada.rates_long(_t(spark, tables_dir, "province_rates"))
 
@@ -125,6 +131,12 @@ def mx_state_incidence(spark: SparkSession, tables_dir: str, as_of: dt.datetime
     return mexico.state_incidence(*_mx(spark, tables_dir), as_of)
 
 
+def mx_state_lookback(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Each Mexican state's incidence at the nine look-back dates of the
+    national table, chosen on the state report's own dates."""
+    return world.country_lookback(mexico.state_incidence(*_mx(spark, tables_dir), as_of))
+
+
 def mx_state_incidence_detail(
     spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF
 ) -> DataFrame:

@@ -3,6 +3,9 @@ run time 2022-01-26 12:00, over the views ``municipal_daily`` and
 ``state_codes``.  The 14-row change is written as a self-join on row
 numbers, a different route from the window the reports use."""
 
+from casewatch.plans.world_sql import ANCHOR_CTE
+
+
 _LONG = """
 snap AS (
     SELECT * FROM municipal_daily
@@ -136,3 +139,13 @@ SELECT cve_ent, date, daily, poblacion, nombre, snapshot FROM (
     SELECT *, row_number() OVER (PARTITION BY cve_ent, date ORDER BY snapshot DESC) AS rn FROM all_long
 ) WHERE rn = 1
 """
+
+# Each Mexican state at the nine look-back anchors of its own report.
+MX_STATE_LOOKBACK = f"""
+WITH report AS ({MX_STATE_INCIDENCE}),
+{ANCHOR_CTE}
+SELECT l.location, CAST(a.slot AS INTEGER) AS slot, a.anchor_date, r.incidence
+FROM (SELECT DISTINCT location FROM report) l
+CROSS JOIN anchors a
+LEFT JOIN report r ON r.location = l.location AND r.date = a.anchor_date
+"""
