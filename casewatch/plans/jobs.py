@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 from casewatch.config import DEFAULT_AS_OF, as_of_key, fresh_dir, shared_dir
 from casewatch.operators.checks import require_no_rows
 from casewatch.operators.lookback import anchor_dates, collect_anchors, lookback_table
+from casewatch.operators.reshape import distinct_labels
 from casewatch.operators.panel import rolling_change, sum_to_parent, trailing_days
 from casewatch.functions.dates import first_kept_date
 from casewatch.functions.expressions import per_capita_rate
@@ -232,7 +233,7 @@ def _us_reports(spark: SparkSession, reports: DataFrame, census: DataFrame, run:
     def states() -> DataFrame:
         totals = us.state_daily_totals(joined()).withColumnRenamed("confirmed", "cases")
         detail = us.incidence_detail(totals, "state")
-        labels = sorted(r[0] for r in totals.select("state").distinct().collect())
+        labels = distinct_labels(totals, "state")
         report = trailing_days(detail, first).select(F.col("state").alias("location"), "date", "incidence")
         rows = publish_report(report, f"{run}/{names['state']}", labels)
         runner.results.append(_as_result(rows, names["state"]))
@@ -241,7 +242,7 @@ def _us_reports(spark: SparkSession, reports: DataFrame, census: DataFrame, run:
     def counties() -> DataFrame:
         panel = us.county_daily_panel(joined()).withColumnRenamed("confirmed", "cases")
         detail = us.incidence_detail(panel, "combined_key")
-        labels = sorted(r[0] for r in panel.select("combined_key").distinct().collect())
+        labels = distinct_labels(panel, "combined_key")
         report = trailing_days(detail, first).select(F.col("combined_key").alias("location"), "date", "incidence")
         rows = publish_report(report, f"{run}/{names['county']}", labels)
         runner.results.append(_as_result(rows, names["county"]))
@@ -290,7 +291,7 @@ def _mx_reports(spark: SparkSession, feed: DataFrame, catalogue: DataFrame, run:
         require_no_rows(mexico.label_conflicts(places.select("cve_ent", "location")), "two municipal codes share one label")
         detail = rolling_change(panel(), "cve_ent", "confirmed", rows=14, out="last14")
         detail = detail.withColumn("incidence", per_capita_rate("last14", "poblacion", multiply_first=True))
-        labels = sorted(r[0] for r in places.select("location").distinct().collect())
+        labels = distinct_labels(places, "location")
         report = trailing_days(detail, first).select("location", "date", "incidence")
         rows = publish_report(report, f"{run}/{names['municipality']}", labels)
         runner.results.append(_as_result(rows, names["municipality"]))
@@ -300,7 +301,7 @@ def _mx_reports(spark: SparkSession, feed: DataFrame, catalogue: DataFrame, run:
         totals = sum_to_parent(panel(), ["state", "date"], {"cases": "confirmed", "population": "poblacion"})
         detail = rolling_change(totals, "state", "cases", rows=14, out="last14")
         detail = detail.withColumn("incidence", per_capita_rate("last14", "population", multiply_first=True))
-        labels = sorted(r[0] for r in totals.select("state").distinct().collect())
+        labels = distinct_labels(totals, "state")
         report = trailing_days(detail, first).select(F.col("state").alias("location"), "date", "incidence")
         rows = publish_report(report, f"{run}/{names['state']}", labels)
         runner.results.append(_as_result(rows, names["state"]))
@@ -332,7 +333,7 @@ def mx_incidence_job(
 def _ca_reports(spark: SparkSession, feed: DataFrame, run: str, as_of: dt.datetime, runner: _Runner, names: dict) -> None:
     def provinces() -> DataFrame:
         all_rows = canada.rates_long(feed)
-        labels = sorted(r[0] for r in all_rows.select("location").distinct().collect())
+        labels = distinct_labels(all_rows, "location")
         first = first_kept_date(as_of, canada.RETENTION_DAYS, inclusive=False)
         rows = publish_report(trailing_days(all_rows, first), f"{run}/{names['province']}", labels)
         runner.results.append(_as_result(rows, names["province"]))
@@ -476,6 +477,7 @@ def mx_snapshot_panel_merge(spark: SparkSession, tables_dir: str, panel_dir: str
     long daily panel and return the final panel."""
     feed = read_table(spark, tables_dir, "municipal_daily")
     panel_dir = panel_dir or fresh_dir(spark, "mx-panel")
+    # One snapshot per day at most: a short list, applied in order.
     snapshots = sorted(r[0] for r in feed.select("snapshot").distinct().collect())
     panel = None
     for snapshot in snapshots:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from casewatch.functions.expressions import nan_to_null
+from casewatch.operators.joins import broadcast_if_bounded
 
 # Most fields a daily report line may have; later fields are ignored.
 MAX_FIELDS = 64
@@ -45,10 +46,11 @@ def scan_daily_files(
     extended from day to day.
 
     Each file's own header (the line holding ``header_marker``) binds its
-    columns by name: headers are collected per file (one small row per
-    file), broadcast, and every line picks its fields by the position its
-    file gives.  A file lacking a wanted column fails the job; a missing
-    file fails the scan.  Rows are stamped with the date in the file name.
+    columns by name: headers are taken per file (one small row per file),
+    broadcast when their count is bounded, and every line picks its fields
+    by the position its file gives.  A file lacking a wanted column fails
+    the job; a missing file fails the scan.  Rows are stamped with the date
+    in the file name.
     """
     raw_schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(MAX_FIELDS)])
     raw = (
@@ -63,7 +65,7 @@ def scan_daily_files(
     is_header = F.coalesce(F.array_contains(cells, header_marker), F.lit(False))
     headers = raw.where(is_header).select("_file", cells.alias("_header"))
     data = raw.where(~is_header).select("_file", cells.alias("_cells"))
-    joined = data.join(F.broadcast(headers), "_file")
+    joined = data.join(broadcast_if_bounded(headers), "_file")
     picked = {}
     for name, dtype in columns.items():
         pos = F.array_position(F.col("_header"), name).cast("int")
