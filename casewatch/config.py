@@ -20,11 +20,20 @@ def session_settings(shuffle_partitions: int = 200) -> dict[str, str]:
     Adaptive execution re-plans joins from run-time sizes, coalesces small
     shuffle partitions and splits skewed ones; windows and aggregations here
     are keyed by location, so skew comes from unusually large locations.
+
+    ``shuffle_partitions`` is the starting count before coalescing: about
+    the shuffled bytes of the largest stage divided by 128 MiB (for a year
+    of county lines collapsed per file, a few hundred on a large cluster).
+    Scan splits of 256 MiB keep the task count of a full-table read in the
+    hundreds of thousands rather than millions; post-shuffle partitions aim
+    at 128 MiB so that a partition's window buffer fits executor memory.
     """
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
