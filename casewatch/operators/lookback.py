@@ -14,9 +14,11 @@ Fewer than 15 dates, or fewer than 271 when the fallback applies, fails.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casewatch.functions.expressions import quoted_name, sql_literal
+
 # Calendar months before the last date, for slots 1 to 6.
 CALENDAR_MONTHS = (12, 9, 6, 3, 2, 1)
 # Positions from the end for slots 2 to 6 when the calendar rule fails
@@ -32,50 +34,35 @@ def anchor_dates(report: DataFrame, date_col: str = "date") -> DataFrame:
     """Nine rows ``(slot, anchor_date, branch)`` for ``report``'s dates.
 
     The work runs over the distinct dates only (a few hundred rows, bounded
-    by the calendar), so ordering them in one task is cheap.
+    by the calendar), so ordering them in one task is cheap.  The rule is
+    stated as SQL expressions, which Spark parses once instead of receiving
+    one object per sub-expression.
     """
-    dates = report.select(F.col(date_col).alias("d")).where(F.col("d").isNotNull()).distinct()
-    ranked = dates.select(
-        "d",
-        F.row_number().over(Window.orderBy(F.desc("d"))).alias("pos"),
-        F.max("d").over(Window.partitionBy()).alias("last"),
-    )
+    dates = report.select(F.col(quoted_name(date_col)).alias("d")).where(F.col("d").isNotNull()).distinct()
+    ranked = dates.withColumn("pos", F.expr("row_number() OVER (ORDER BY d DESC)"))
     positions = sorted(set(FALLBACK_POSITIONS) | set(RECENT_POSITIONS))
-    stats = ranked.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("d").alias("first"),
-        *[F.max(F.when(F.col("pos") == p, F.col("d"))).alias(f"p{p}") for p in positions],
-        *[
-            F.max(F.when(F.col("d") == F.add_months("last", -m), 1).otherwise(0)).alias(f"hit{m}")
-            for m in CALENDAR_MONTHS
-        ],
-        F.max("d").alias("last"),
+    stats = ranked.selectExpr(
+        "count(1) AS n",
+        "min(d) AS first",
+        "max(d) AS last",
+        "collect_list(d) AS days",
+        *[f"max(CASE WHEN pos = {p} THEN d END) AS p{p}" for p in positions],
+    )
+    calendar = "(" + " AND ".join(f"array_contains(days, add_months(last, -{m}))" for m in CALENDAR_MONTHS) + ")"
+    fallback = ["first"] + [f"p{p}" for p in FALLBACK_POSITIONS]
+    slots = [f"CASE WHEN {calendar} THEN add_months(last, -{m}) ELSE {f} END" for m, f in zip(CALENDAR_MONTHS, fallback)]
+    slots += [f"p{p}" for p in RECENT_POSITIONS]
+    guard = (
+        f"CASE WHEN n < {RECENT_POSITIONS[0]} "
+        f"THEN raise_error('look-back needs at least {RECENT_POSITIONS[0]} report dates') "
+        f"WHEN NOT {calendar} AND n < {FALLBACK_POSITIONS[0]} "
+        f"THEN raise_error('look-back fallback needs at least {FALLBACK_POSITIONS[0]} report dates') "
+        "ELSE {} END"
     )
-    calendar = F.lit(True)
-    for m in CALENDAR_MONTHS:
-        calendar = calendar & (F.col(f"hit{m}") == 1)
-    fallback_dates = [F.col("first")] + [F.col(f"p{p}") for p in FALLBACK_POSITIONS]
-    calendar_dates = [F.add_months("last", -m) for m in CALENDAR_MONTHS]
-    too_short = F.col("n") < RECENT_POSITIONS[0]
-    fallback_short = (~calendar) & (F.col("n") < FALLBACK_POSITIONS[0])
-    slots = []
-    for i in range(6):
-        slots.append(F.when(calendar, calendar_dates[i]).otherwise(fallback_dates[i]))
-    slots += [F.col(f"p{p}") for p in RECENT_POSITIONS]
-    guarded = []
-    for i, value in enumerate(slots, start=1):
-        checked = (
-            F.when(too_short, F.raise_error(F.lit("look-back needs at least 15 report dates")))
-            .when(
-                fallback_short,
-                F.raise_error(F.lit("look-back fallback needs at least 271 report dates")),
-            )
-            .otherwise(value)
-        )
-        guarded.append(F.struct(F.lit(i).alias("slot"), checked.cast("date").alias("anchor_date")))
-    branch = F.when(calendar, "calendar").otherwise("fallback")
-    return stats.select(F.explode(F.array(*guarded)).alias("a"), branch.alias("branch")).select(
-        F.col("a.slot").cast("int").alias("slot"), "a.anchor_date", "branch"
+    pairs = ", ".join(f"{i}, CAST({guard.format(v)} AS DATE)" for i, v in enumerate(slots, start=1))
+    return stats.selectExpr(
+        f"stack({len(slots)}, {pairs}) AS (slot, anchor_date)",
+        f"CASE WHEN {calendar} THEN 'calendar' ELSE 'fallback' END AS branch",
     )
 
 
@@ -95,25 +82,12 @@ def lookback_table(
     pairs = sorted((int(s), a) for s, a in anchors)
     if len(pairs) != SLOTS:
         raise ValueError(f"expected {SLOTS} anchors, got {len(pairs)}")
+    k, d, v = quoted_name(key), quoted_name(date_col), quoted_name(value)
     per_key = report.groupBy(key).agg(
-        *[
-            F.max(F.when(F.col(date_col) == F.lit(a), F.col(value))).alias(f"_v{s}")
-            for s, a in pairs
-        ]
-    )
-    cells = F.array(
-        *[
-            F.struct(
-                F.lit(s).cast("int").alias("slot"),
-                F.lit(a).cast("date").alias("anchor_date"),
-                F.col(f"_v{s}").alias(value),
-            )
-            for s, a in pairs
-        ]
-    )
-    return per_key.select(key, F.explode(cells).alias("_c")).select(
-        key, "_c.slot", "_c.anchor_date", F.col(f"_c.{value}").alias(value)
+        *[F.expr(f"max(CASE WHEN {d} = {sql_literal(a)} THEN {v} END) AS _v{s}") for s, a in pairs]
     )
+    cells = ", ".join(f"{s}, CAST({sql_literal(a)} AS DATE), _v{s}" for s, a in pairs)
+    return per_key.selectExpr(k, f"stack({len(pairs)}, {cells}) AS (slot, anchor_date, {v})")
 
 
 def collect_anchors(anchors: DataFrame) -> list[tuple[int, object]]:
