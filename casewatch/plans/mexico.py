@@ -88,8 +88,8 @@ def daily_long(feed: DataFrame, catalogue: DataFrame, as_of: dt.datetime, check_
     key = snapshot_key(as_of)
     snap_day = dt.datetime.strptime(key, "%Y%m%d").date()
     days = day_columns(feed, before=snap_day)
-    snap = snapshot_rows(feed, as_of).select(*ID_COLUMNS, *[name for name, _ in days])
-    places = municipalities(snap, catalogue)
+    # The unpivot names the day columns it reads; the scan prunes the rest.
+    places = municipalities(snapshot_rows(feed, as_of), catalogue)
     if check_labels:
         require_no_rows(
             label_conflicts(places.select("cve_ent", "location")),
