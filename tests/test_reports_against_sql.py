@@ -37,7 +37,7 @@ def test_matches_sql_sf001(spark, sf001, name, sql):
     assert diff(getattr(from_tables, name)(spark, sf001), sf001, sql) is None
 
 
-ODD_CASES = [c for c in CASES if c[0].startswith(("us_", "world_", "country_", "ca_", "census"))]
+ODD_CASES = CASES
 
 
 @pytest.mark.parametrize("name,sql", ODD_CASES, ids=[c[0] for c in ODD_CASES])
