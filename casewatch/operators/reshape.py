@@ -61,7 +61,9 @@ def pivot_panel(
 
     Absent cells are NULL.  Give ``labels`` (the report's locations before
     any date trim) so that the columns are fixed and no extra job discovers
-    them.
+    them.  Labels that differ only in case cannot both be DataFrame columns
+    under Spark's default case-insensitive resolution; publish such reports
+    with ``publish_wide_csv``, which writes text lines.
     """
     if labels is None:
         labels = distinct_labels(df, column)
