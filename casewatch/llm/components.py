@@ -5,18 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casewatch.config import fresh_dir
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Writes ``df`` to a new folder in the shared folder and reads it back.
-
-    The result no longer depends on shuffle files of executors, so a lost
-    executor doesn't undo the work behind it.
-    """
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from casewatch.llm.storage import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:

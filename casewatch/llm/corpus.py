@@ -9,7 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewatch.llm import exact_duplicates, language, near_duplicates, packing, tokens
+from casewatch.llm import (
+    exact_duplicates,
+    language,
+    licences,
+    lines,
+    mixing,
+    near_duplicates,
+    packing,
+    repeated_spans,
+    spot_signatures,
+    token_counts,
+    tokens,
+)
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,3 +55,37 @@ def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents with equal texts but for the case of A-Z, by group."""
     return exact_duplicates.exact_duplicates(_documents(spark, tables_dir))
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every showing of a document in a mix where no source repeats more than twice."""
+    docs = _documents(spark, tables_dir).select("doc_id", "source", "text")
+    return mixing.mix_sources(docs).drop("text")
+
+
+def licence_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Known licences and licence notices in every document."""
+    return licences.scan(_documents(spark, tables_dir), licences.licence_digests(spark))
+
+
+def pages_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The text of every web page without the lines that a tenth of its host's pages carry."""
+    pages = spark.read.parquet(f"{tables_dir}/pages.parquet")
+    host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
+    texts = pages.select("page_id", host.alias("host"), lines.visible_text(F.col("html")).alias("text"))
+    return lines.without_site_lines(texts, "host", "text")
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, and how alike they are."""
+    return spot_signatures.fingerprints_and_edits(_documents(spark, tables_dir))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier one has."""
+    return repeated_spans.without_repeated_spans(_documents(spark, tables_dir))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words and unigram tokens of every document."""
+    return token_counts.token_counts(_documents(spark, tables_dir), token_counts.vocabulary())

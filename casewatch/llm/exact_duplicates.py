@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casewatch.llm.components import stored
+from casewatch.llm.storage import stored
 from casewatch.llm.text_arrays import whole_groups
 
 #: High bits of a fingerprint that name the part of the filter it falls in.

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casewatch.llm.text_arrays import utf8_slices
@@ -135,37 +135,55 @@ def train(labelled: DataFrame, per_language: int = 1000, max_chars: int = 20_000
     return fit([x[1] for x in sample], [x[2] for x in sample])
 
 
+def _with_letters(text: str) -> Column:
+    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("_lettered")
+
+
 def identify(docs: DataFrame, model: LanguageModel, min_probability: float = 0.5) -> DataFrame:
     """Predicts the language of every whole text of ``(doc_id, text)``.
 
     Returns ``(doc_id, lang_pred, score, accepted)``.  ``score`` is the
     calibrated probability of the language; below ``min_probability`` the
-    prediction stands but isn't accepted: it is more likely wrong than right.  A text that is null or has no
-    letter is ``und`` with score 0, and so is every text if the model knows
-    no language.
+    prediction stands but isn't accepted: it is more likely wrong than right.
+    A text that is null or has no letter is ``und`` with score 0, and so is
+    every text if the model knows no language.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = pa.array(model.languages, pa.string())
         for batch in batches:
             for row, data, offsets in utf8_slices(batch.column(1)):
-                ids = batch.column(0).slice(row, len(offsets) - 1)
+                part = batch.slice(row, len(offsets) - 1)
                 found = model.probabilities(data, offsets)
-                best = found.argmax(axis=1)
+                languages = names.take(pa.array(found.argmax(axis=1)))
                 yield pa.RecordBatch.from_arrays(
-                    [ids, names.take(pa.array(best)), pa.array(found.max(axis=1)), batch.column(2).slice(row, len(ids))],
-                    names=["doc_id", "lang_pred", "score", "lettered"],
+                    [part.column(0), languages, pa.array(found.max(axis=1)), part.column(2)],
+                    names=["doc_id", "lang_pred", "score", "_lettered"],
                 )
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("lettered")
-    if model.languages:
-        found = texts.select("doc_id", "text", lettered).mapInArrow(run, "doc_id long, lang_pred string, score double, lettered boolean")
-    else:
-        found = texts.select("doc_id", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(False).alias("lettered"))
+    if not model.languages:
+        nothing = (F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(False).alias("accepted"))
+        return texts.select("doc_id", *nothing)
+    found = texts.select("doc_id", "text", _with_letters("text")).mapInArrow(
+        run, "doc_id long, lang_pred string, score double, _lettered boolean"
+    )
     return found.select(
         "doc_id",
-        F.when(F.col("lettered"), F.col("lang_pred")).otherwise(UNDETERMINED).alias("lang_pred"),
-        F.when(F.col("lettered"), F.col("score")).otherwise(0.0).alias("score"),
-        (F.col("lettered") & (F.col("score") >= min_probability)).alias("accepted"),
+        F.when(F.col("_lettered"), F.col("lang_pred")).otherwise(UNDETERMINED).alias("lang_pred"),
+        F.when(F.col("_lettered"), F.col("score")).otherwise(0.0).alias("score"),
+        (F.col("_lettered") & (F.col("score") >= min_probability)).alias("accepted"),
     )
+
+
+def only_identified(docs: DataFrame, model: LanguageModel, min_probability: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose language ``identify`` would accept."""
+    at = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, data, offsets in utf8_slices(batch.column(at)):
+                sure = model.probabilities(data, offsets).max(axis=1) >= min_probability
+                yield batch.slice(row, len(sure)).filter(pa.array(sure))
+
+    return docs.where(_with_letters("text")).mapInArrow(run, docs.schema) if model.languages else docs.limit(0)

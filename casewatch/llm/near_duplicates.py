@@ -24,8 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casewatch.llm.components import connected_components, stored
-from casewatch.llm.text_arrays import mix64, utf8_slices, whole_groups, word_hashes
+from casewatch.llm.components import connected_components
+from casewatch.llm.storage import stored
+from casewatch.llm.text_arrays import find_words, mix64, utf8_slices, whole_groups
 
 REGISTERS = 128
 BANDS, BAND_ROWS = 25, 5
@@ -43,7 +44,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.
     A row with fewer than ``words`` words has one shingle, its whole
     sequence; one without words has none.
     """
-    hashes, rows = word_hashes(data, offsets)
+    hashes, rows, _, _ = find_words(data, offsets)
     n_rows = len(offsets) - 1
     n_words = np.bincount(rows, minlength=n_rows)
     odd = [np.uint64(mix64(np.array([i + 1], np.uint64))[0] | np.uint64(1)) for i in range(2 * words)]

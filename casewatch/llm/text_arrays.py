@@ -4,6 +4,7 @@ operators that work on whole columns of text with numpy."""
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -65,14 +66,24 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 _POWERS: tuple[np.ndarray, np.ndarray] = (np.zeros(0, np.uint64), np.zeros(0, np.uint64))
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The 64-bit hash of every word and the row that it stands in.
+class Words(NamedTuple):
+    """Every word's 64-bit hash, its row, and where its bytes begin and end."""
+
+    hashes: np.ndarray
+    rows: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+
+def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
+    """Finds and hashes the words of a run of texts.
 
     A word is a run of bytes other than the ASCII white-space characters,
     with A-Z lower-cased.
     """
     if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        none = np.zeros(0, np.int64)
+        return Words(np.zeros(0, np.uint64), none, none, none)
     space = _SPACE[data]
     filled = offsets[:-1] < offsets[1:]
     before, after = np.ones(len(data), bool), np.ones(len(data), bool)
@@ -92,7 +103,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
         hashes[i:j] = (sums[ends[i:j] - lo] - sums[starts[i:j] - lo]) * inverse[starts[i:j] - lo]
         i = j
     rows = np.searchsorted(offsets, starts, "right") - 1
-    return mix64(hashes + (ends - starts).astype(np.uint64)), rows
+    return Words(mix64(hashes + (ends - starts).astype(np.uint64)), rows, starts, ends)
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[pa.Table, np.ndarray]]:
