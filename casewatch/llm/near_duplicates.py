@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewatch.llm.components import connected_components
-from casewatch.llm.storage import stored
+from casewatch.llm.storage import likely_members, stored
 from casewatch.llm.text_arrays import find_words, mix64, utf8_slices, whole_groups
 
 REGISTERS = 128
@@ -236,9 +236,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
         .sortWithinPartitions("cell")
         .mapInArrow(_resembling(percent / 100), "cell long, doc_id long")
     )
+    screened = stored(screened, "screened")
     links = (
-        stored(screened, "screened")
-        .join(texts, "doc_id")
+        screened.join(likely_members(texts, "doc_id", screened.select("doc_id")), "doc_id")
         .repartition("cell")
         .sortWithinPartitions("cell")
         .select("cell", "doc_id", "text")
