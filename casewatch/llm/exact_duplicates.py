@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casewatch.llm.storage import stored
+from casewatch.llm.storage import likely_members, stored
 from casewatch.llm.text_arrays import whole_groups
 
 #: High bits of a fingerprint that name the part of the filter it falls in.
@@ -95,9 +95,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         .sortWithinPartitions("part")
         .mapInArrow(_merged_repeats, "print long")
     )
+    repeats = stored(repeats, "repeats")
+    keyed = texts.mapInArrow(_normalised(True), "doc_id long, digest binary, print long, text string")
     groups = (
-        texts.mapInArrow(_normalised(True), "doc_id long, digest binary, print long, text string")
-        .join(stored(repeats, "repeats"), "print", "left_semi")
+        likely_members(keyed, "print", repeats)
+        .join(repeats, "print", "left_semi")
         .groupBy("digest", "text")
         .agg(F.max("doc_id").alias("largest"), F.count("*").alias("size"))
         .select("digest", "largest", "size")

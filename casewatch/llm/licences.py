@@ -51,31 +51,40 @@ KNOWN = {
     "all-rights-reserved": ["All rights reserved."],
 }
 
-#: Spellings that count as equal, as (pattern, common form), after lower-casing.
-SPELLINGS = [
-    (r"\blicenc", "licens"),
-    (r"\bsub-licens", "sublicens"),
-    (r"\bnon-infring", "noninfring"),
-    (r"\bcreative commons attribution\b", "cc by"),
-    (r"\bversion (?=\d)|\bv\.? ?(?=\d)", ""),
-    (r"&|\band/or\b", "and"),
-]
-COPYRIGHT_LINE = r"(?m)^[ \t]*(?:copyright\b|\(c\)|©)[^\n]*(?:\n|\z)"
+#: Spellings that count as equal, in lower case and without punctuation, and their common form.
+SPELLINGS = {
+    "licenc": "licens",
+    "sub licens": "sublicens",
+    "non infring": "noninfring",
+    "creative commons attribution": "cc by",
+    " version ": " ",
+    " v2": " 2",
+    " v3": " 3",
+    " v4": " 4",
+    " and or ": " and ",
+}
+COPYRIGHT_LINE = r"(?m)^[ \t]*(?:[Cc]opyright\b|COPYRIGHT\b|\([Cc]\)|©)[^\n]*$"
+
+
+def canonical_lines(text: Column) -> Column:
+    """A text's lines in lower case, without copyright lines and punctuation, in one spelling."""
+    text = F.regexp_replace(F.regexp_replace(text, COPYRIGHT_LINE, ""), r"[^\p{L}\p{N}\n]+", " ")
+    text = F.lower(text)
+    for spelling, common in SPELLINGS.items():
+        text = F.replace(text, F.lit(spelling), F.lit(common))
+    return F.filter(F.transform(F.split(text, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
-def canonical(text: Column) -> Column:
-    """Lower case, no copyright lines, one spelling, and single spaces for all punctuation."""
-    text = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, "")
-    for pattern, common in SPELLINGS:
-        text = F.regexp_replace(text, pattern, common)
-    return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
+def digest(lines: Column) -> Column:
+    """The digest of a whole text, however it is broken into lines."""
+    return F.sha2(F.array_join(lines, " "), 256)
 
 
 def licence_digests(spark, known: dict[str, list[str]] = KNOWN) -> DataFrame:
     """The catalogue as ``(licence, digest)``."""
     rows = [(licence, text) for licence, texts in known.items() for text in texts]
     found = spark.createDataFrame(rows, "licence string, text string")
-    return found.select("licence", F.sha2(canonical(F.col("text")), 256).alias("digest")).dropDuplicates(["digest"])
+    return found.select("licence", digest(canonical_lines(F.col("text"))).alias("digest")).dropDuplicates(["digest"])
 
 
 def scan(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -93,15 +102,15 @@ def scan(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: st
     id share their notices, and a row without an id has none.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    lines = texts.select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
+    digests = F.transform(canonical_lines(F.col("text")), lambda line: F.sha2(line, 256))
     notices = (
-        lines.select("doc_id", F.sha2(canonical(F.col("line")), 256).alias("digest"))
+        texts.select("doc_id", F.explode(digests).alias("digest"))
         .join(known, "digest")
         .groupBy("doc_id")
         .agg(F.array_sort(F.collect_set("licence")).alias("notices"))
     )
     return (
-        texts.select("doc_id", F.sha2(canonical(F.col("text")), 256).alias("digest"))
+        texts.select("doc_id", digest(canonical_lines(F.col("text"))).alias("digest"))
         .join(known, "digest", "left")
         .join(notices, "doc_id", "left")
         .select("doc_id", "digest", "licence", F.coalesce("notices", F.array().cast("array<string>")).alias("notices"))

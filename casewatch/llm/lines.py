@@ -29,7 +29,11 @@ def without_site_lines(pages: DataFrame, site: str, text: str, max_ratio: float
     for each site, and only they are compared with the pages' lines.
     """
     lines = F.split(F.col("_text"), "\n")
-    keyed = pages.withColumns({"_site": F.coalesce(F.col(site).cast("string"), F.lit("")), "_text": F.col(text).cast("string")})
+    keyed = pages.select(
+        F.struct("*").alias("row"),
+        F.coalesce(F.col(site).cast("string"), F.lit("")).alias("_site"),
+        F.col(text).cast("string").alias("_text"),
+    )
     hashes = F.array_distinct(F.transform(F.filter(lines, lambda x: F.trim(x) != ""), lambda x: F.xxhash64(F.trim(x))))
     counts = (
         keyed.select("_site", F.explode(hashes).alias("line"))
@@ -48,5 +52,5 @@ def without_site_lines(pages: DataFrame, site: str, text: str, max_ratio: float
     cleaned = F.when(F.col("_common").isNull(), F.col("_text")).otherwise(F.array_join(kept, "\n"))
     joined = keyed.join(stored(common, "site-lines"), "_site", "left")
     dropped = F.when(F.col("_common").isNull() | F.col("_text").isNull(), 0).otherwise(F.size(lines) - F.size(kept))
-    columns = [cleaned.alias(c) if c == text else pages[c] for c in pages.columns]
+    columns = [cleaned.alias(c) if c == text else F.col("row")[c].alias(c) for c in pages.columns]
     return joined.select(*columns, *([dropped.alias("dropped_lines")] if counted else []))

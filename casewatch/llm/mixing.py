@@ -74,12 +74,11 @@ def mix_sources(
     """
     total = docs.count()
     runs = max(1, -(-total // DOCS_PER_RUN))
-    keyed = docs.withColumns(
-        {
-            "_source": F.coalesce(F.col("source").cast("string"), F.lit("")),
-            "_tokens": F.expr(TOKENS).cast("long"),
-            "_at": F.xxhash64("doc_id", F.lit(seed)),
-        }
+    keyed = docs.select(
+        F.struct("*").alias("row"),
+        F.coalesce(F.col("source").cast("string"), F.lit("")).alias("_source"),
+        F.expr(TOKENS).cast("long").alias("_tokens"),
+        F.xxhash64("doc_id", F.lit(seed)).alias("_at"),
     ).withColumn("_run", F.pmod("_at", F.lit(runs)))
     sizes = stored(keyed.groupBy("_source", "_run").agg(F.sum("_tokens").alias("run_tokens")), "mix-runs")
     if not total:
@@ -98,7 +97,7 @@ def mix_sources(
         .join(sources, "_source")
         .select("_source", "_run", "before", "own", F.expr(f"power({largest!r} / p, 1 - {exponent!r})").alias("shown"))
     )
-    within = Window.partitionBy("_source", "_run").orderBy("_at", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy("_source", "_run").orderBy("_at", "row.doc_id").rowsBetween(Window.unboundedPreceding, 0)
     place = (F.col("before") + F.sum("_tokens").over(within) - F.col("_tokens")) / F.col("own")
     mixed = (
         keyed.join(runs_of, ["_source", "_run"])
@@ -107,7 +106,6 @@ def mix_sources(
         .withColumn("_block", F.expr(f"least(cast((_pass + _place) / shown * {blocks} as long), {blocks - 1}L)"))
         .withColumns({"_block": F.xxhash64("_block", F.lit(seed)), "_order": F.xxhash64("_at", "_pass")})
     )
-    own = [docs[name] for name in docs.columns]
     if laid_out:
-        return mixed.repartition("_block").sortWithinPartitions("_block", "_order").select(*own)
-    return mixed.select(*own, F.col("_pass").alias("mix_pass"), F.col("_block").alias("mix_block"), F.col("_order").alias("mix_order"))
+        return mixed.repartition("_block").sortWithinPartitions("_block", "_order").select("row.*")
+    return mixed.select("row.*", F.col("_pass").alias("mix_pass"), F.col("_block").alias("mix_block"), F.col("_order").alias("mix_order"))

@@ -266,7 +266,7 @@ def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80)
     groups = stored(near_duplicates(docs, words, percent).select("doc_id", "kept"), "groups")
     repeated = groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").limit(1).count()
     dropped = groups.where("NOT kept").select(F.col("doc_id").alias("dropped_id"))
-    kept = docs.join(dropped, docs["doc_id"] == F.col("dropped_id"), "left_anti")
+    kept = docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
     if not repeated:
         return kept
     return kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).unionByName(kept.where("doc_id IS NULL"))
