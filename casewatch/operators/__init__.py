@@ -7,7 +7,7 @@ from casewatch.operators.checks import (
     require_rows,
     unique_cells,
 )
-from casewatch.operators.joins import broadcast_if_bounded, join_population, lookup_region
+from casewatch.operators.joins import join_population, lookup_region
 from casewatch.operators.lookback import anchor_dates, collect_anchors, lookback_table
 from casewatch.operators.order import ordered_positions
 from casewatch.operators.panel import (
@@ -31,7 +31,6 @@ from casewatch.operators.reshape import (
 __all__ = [
     "FeedError",
     "anchor_dates",
-    "broadcast_if_bounded",
     "collect_anchors",
     "consistent_cells",
     "distinct_labels",

@@ -46,8 +46,9 @@ def consistent_cells(df: DataFrame, keys: Sequence[str], value: str, what: str)
     )
     conflict = (F.col("_lo") != F.col("_hi")) | ((F.col("_has_null") == 1) & (F.col("_present") > 0))
     message = F.concat(F.lit(f"{what}: conflicting values for "), _key_text(keys))
-    checked = F.when(conflict, F.raise_error(message)).otherwise(F.col("_lo"))
-    return out.select(*keys, checked.cast(df.schema[value].dataType).alias(value))
+    # The check stands in a key, which every use of the cells reads.
+    checked = F.when(conflict, F.raise_error(message)).otherwise(F.col(keys[-1])).cast(df.schema[keys[-1]].dataType)
+    return out.select(*keys[:-1], checked.alias(keys[-1]), F.col("_lo").cast(df.schema[value].dataType).alias(value))
 
 
 def require_no_rows(df: DataFrame, message: str, sample: int = 5) -> None:

@@ -5,24 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped whole to every task.  A
-# census of counties or a catalogue of states is far below it.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for a broadcast join only after counting that it holds at
-    most ``max_rows`` rows (a bounded count on a dimension table).  Larger
-    inputs are returned unmarked and join by shuffle."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def join_population(cases: DataFrame, population: DataFrame, key: str) -> DataFrame:
     """Inner equi-join of case rows to a population dimension on ``key``.
     Rows without a match vanish, as in the feed's own merge."""
-    return cases.join(broadcast_if_bounded(population), on=key, how="inner")
+    return cases.join(population, on=key, how="inner")
 
 
 def lookup_region(
@@ -37,7 +23,7 @@ def lookup_region(
     cat = catalogue.select(
         F.col(catalogue_code).cast("long").alias("_code"), F.col(catalogue_name).alias("_name")
     )
-    joined = df.join(broadcast_if_bounded(cat), F.col(code_col) == F.col("_code"), "left")
+    joined = df.join(cat, F.col(code_col) == F.col("_code"), "left")
     named = F.coalesce(
         F.col("_name"),
         F.raise_error(F.concat(F.lit("unknown region code "), F.col(code_col).cast("string"))),

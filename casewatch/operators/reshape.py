@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 
 from casewatch.functions.expressions import quoted_name, sql_literal
 
-# Widest report that is pivoted into columns; wider ones are published long.
-MAX_WIDE_COLUMNS = 10_000
-
 
 def unpivot_panel(
     df: DataFrame,
@@ -39,12 +36,11 @@ def unpivot_panel(
     return df.selectExpr(*[quoted_name(i) for i in ids], stack)
 
 
-def distinct_labels(df: DataFrame, column: str, max_labels: int = MAX_WIDE_COLUMNS) -> list:
-    """Sorted distinct values of ``column``, the headers of a wide report.
-    NULL labels are rejected; so are more than ``max_labels`` labels."""
-    labels = [r[0] for r in df.select(column).distinct().limit(max_labels + 1).collect()]
-    if len(labels) > max_labels:
-        raise ValueError(f"more than {max_labels} distinct {column} values; publish long")
+def distinct_labels(df: DataFrame, column: str) -> list:
+    """Sorted distinct values of ``column``, which become DataFrame columns.
+    NULL labels are rejected.  A DataFrame's columns are always known to the
+    driver; wide CSV files are written without this list."""
+    labels = [r[0] for r in df.select(column).distinct().collect()]
     if any(label is None for label in labels):
         raise ValueError(f"a NULL {column} cannot head a report column")
     return sorted(labels)

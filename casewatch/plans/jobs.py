@@ -3,21 +3,22 @@
 Output layout below an output folder ``out`` (by default
 ``<spark.checkpoint.dir>/casewatch/reports``), one run folder per run time:
 
-    <out>/<yyyyMMddTHHmmss>/<report>/rows/   report rows (Parquet)
-    <out>/<yyyyMMddTHHmmss>/<report>/csv/    published CSV (one file)
-    <out>/<yyyyMMddTHHmmss>/_status/         one row per report: ok or why not
-
-Each report folder is replaced whole by Spark's overwrite, which commits
-its files only when the write job succeeds; a run stopped midway leaves
-other runs' folders untouched, and the status table, written last, marks a
-run as complete.  Rerunning a run time recomputes and replaces the same
-folders with the same rows.  Intermediate results shared by two reports are
+    <out>/<yyyyMMddTHHmmss>/<version>/<report>/rows/   report rows (Parquet)
+    <out>/<yyyyMMddTHHmmss>/<version>/<report>/csv/    published CSV (one file)
+    <out>/<yyyyMMddTHHmmss>/<version>/_status/         one row per report: ok or why not
+    <out>/_versions/                                   finished runs, append only
+
+Every run writes a version folder of its own and, when all is written,
+records it in the ``_versions`` table; ``latest_version`` gives the last one
+recorded.  A run that stops midway is never recorded, so readers keep the
+version before it, and what an earlier run returned stays readable.  Intermediate results shared by two reports are
 written once below ``_work`` and read back, which also cuts their lineage.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 from functools import partial
 
@@ -29,7 +30,6 @@ from pyspark.sql import types as T
 from casewatch.config import DEFAULT_AS_OF, as_of_key, fresh_dir, shared_dir
 from casewatch.operators.checks import require_no_rows
 from casewatch.operators.lookback import anchor_dates, collect_anchors, lookback_table
-from casewatch.operators.reshape import distinct_labels
 from casewatch.operators.panel import rolling_change, sum_to_parent, trailing_days
 from casewatch.functions.dates import first_kept_date
 from casewatch.functions.expressions import per_capita_rate
@@ -48,6 +48,35 @@ def run_folder(out: str, as_of: dt.datetime) -> str:
     return f"{out.rstrip('/')}/{as_of_key(as_of)}"
 
 
+def new_version(out: str, as_of: dt.datetime) -> str:
+    """A folder that no other run writes to."""
+    return f"{run_folder(out, as_of)}/{uuid.uuid4().hex[:12]}"
+
+
+def _versions(spark: SparkSession, out: str, as_of: dt.datetime, job: str) -> list:
+    try:
+        found = spark.read.parquet(f"{out.rstrip('/')}/_versions")
+    except AnalysisException:
+        return []
+    own = found.where((F.col("run") == as_of_key(as_of)) & (F.col("job") == job))
+    return own.orderBy(F.desc("number")).limit(1).collect()
+
+
+def record_version(spark: SparkSession, out: str, as_of: dt.datetime, job: str, folder: str) -> None:
+    """Makes ``folder`` the latest version of a job's run."""
+    last = _versions(spark, out, as_of, job)
+    row = (job, as_of_key(as_of), last[0]["number"] + 1 if last else 1, folder)
+    table = spark.createDataFrame([row], "job string, run string, number long, folder string")
+    table.coalesce(1).write.mode("append").parquet(f"{out.rstrip('/')}/_versions")
+
+
+def latest_version(spark: SparkSession, out: str, as_of: dt.datetime, job: str) -> str | None:
+    """The folder of the last finished run of ``job`` (``world``, ``us``, ``mx``,
+    ``all``, ``common_panel`` or ``published``), or None."""
+    last = _versions(spark, out, as_of, job)
+    return last[0]["folder"] if last else None
+
+
 def store(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet (replacing ``path``) and read it back."""
     df.write.mode("overwrite").parquet(path)
@@ -86,7 +115,7 @@ def _union(parts: list[DataFrame], spark: SparkSession) -> DataFrame:
 # Publishing helpers ---------------------------------------------------------
 
 
-def publish_report(report: DataFrame, folder: str, labels: list | None = None) -> DataFrame:
+def publish_report(report: DataFrame, folder: str, labels: DataFrame | None = None) -> DataFrame:
     """Store a long report's rows and publish its wide CSV; the stored rows
     are returned."""
     rows = store(report, f"{folder}/rows")
@@ -159,12 +188,15 @@ class _Runner:
 # National job ---------------------------------------------------------------
 
 
-def _world_reports(spark: SparkSession, rates: DataFrame, run: str, as_of: dt.datetime, runner: _Runner, names: dict) -> None:
+def _world_reports(
+    spark: SparkSession, rates: DataFrame, run: str, as_of: dt.datetime, runner: _Runner, names: dict, anchors_first: bool = False
+) -> None:
     state: dict[str, object] = {}
 
     def country() -> DataFrame:
         staged = store(world.country_incidence(rates, as_of), f"{run}/_work/country")
-        state["anchors"] = collect_anchors(anchor_dates(staged))
+        if anchors_first:
+            collect_anchors(anchor_dates(staged))
         rows = publish_report(staged, f"{run}/{names['country']}")
         state["rows"] = rows
         runner.results.append(_as_result(rows, names["country"]))
@@ -183,7 +215,7 @@ def _world_reports(spark: SparkSession, rates: DataFrame, run: str, as_of: dt.da
         return rows
 
     def lookback() -> DataFrame:
-        table = lookback_table(state["rows"], state["anchors"])
+        table = lookback_table(state["rows"], collect_anchors(anchor_dates(state["rows"])))
         rows = store(table, f"{run}/{names['lookback']}/rows")
         publish_lookback(rows, f"{run}/{names['lookback']}")
         runner.results.append(_as_result(rows, names["lookback"]))
@@ -208,12 +240,14 @@ def world_incidence_job(
     table from the stored country rows.  Too short a history fails the job
     before any report is written.  Result tagged ``incidence``, ``latest``,
     ``history`` and ``lookback``."""
-    run = run_folder(out or default_output(spark), as_of)
+    out = out or default_output(spark)
+    run = new_version(out, as_of)
     runner = _Runner()
     names = {"country": "incidence", "latest": "latest", "history": "history", "lookback": "lookback"}
-    _world_reports(spark, read_table(spark, tables_dir, "country_rates"), f"{run}/world", as_of, runner, names)
+    _world_reports(spark, read_table(spark, tables_dir, "country_rates"), f"{run}/world", as_of, runner, names, anchors_first=True)
     _raise_failures(runner)
     write_status(spark, f"{run}/world", runner.status)
+    record_version(spark, out, as_of, "world", f"{run}/world")
     return _union(runner.results, spark)
 
 
@@ -233,7 +267,7 @@ def _us_reports(spark: SparkSession, reports: DataFrame, census: DataFrame, run:
     def states() -> DataFrame:
         totals = us.state_daily_totals(joined()).withColumnRenamed("confirmed", "cases")
         detail = us.incidence_detail(totals, "state")
-        labels = distinct_labels(totals, "state")
+        labels = totals.select("state")
         report = trailing_days(detail, first).select(F.col("state").alias("location"), "date", "incidence")
         rows = publish_report(report, f"{run}/{names['state']}", labels)
         runner.results.append(_as_result(rows, names["state"]))
@@ -242,7 +276,7 @@ def _us_reports(spark: SparkSession, reports: DataFrame, census: DataFrame, run:
     def counties() -> DataFrame:
         panel = us.county_daily_panel(joined()).withColumnRenamed("confirmed", "cases")
         detail = us.incidence_detail(panel, "combined_key")
-        labels = distinct_labels(panel, "combined_key")
+        labels = panel.select("combined_key")
         report = trailing_days(detail, first).select(F.col("combined_key").alias("location"), "date", "incidence")
         rows = publish_report(report, f"{run}/{names['county']}", labels)
         runner.results.append(_as_result(rows, names["county"]))
@@ -262,13 +296,15 @@ def us_incidence_job(
     """State and county reports from one scan of the daily files and the
     census; every daily file of the run must exist.  Tagged ``state`` and
     ``county``."""
-    run = run_folder(out or default_output(spark), as_of)
+    out = out or default_output(spark)
+    run = new_version(out, as_of)
     runner = _Runner()
     reports = read_table(spark, tables_dir, "county_reports")
     census = read_table(spark, tables_dir, "county_population")
     _us_reports(spark, reports, census, f"{run}/us", as_of, runner, {"state": "state", "county": "county"})
     _raise_failures(runner)
     write_status(spark, f"{run}/us", runner.status)
+    record_version(spark, out, as_of, "us", f"{run}/us")
     return _drop_slot(_union(runner.results, spark))
 
 
@@ -291,7 +327,7 @@ def _mx_reports(spark: SparkSession, feed: DataFrame, catalogue: DataFrame, run:
         require_no_rows(mexico.label_conflicts(places.select("cve_ent", "location")), "two municipal codes share one label")
         detail = rolling_change(panel(), "cve_ent", "confirmed", rows=14, out="last14")
         detail = detail.withColumn("incidence", per_capita_rate("last14", "poblacion", multiply_first=True))
-        labels = distinct_labels(places, "location")
+        labels = places.select("location")
         report = trailing_days(detail, first).select("location", "date", "incidence")
         rows = publish_report(report, f"{run}/{names['municipality']}", labels)
         runner.results.append(_as_result(rows, names["municipality"]))
@@ -301,7 +337,7 @@ def _mx_reports(spark: SparkSession, feed: DataFrame, catalogue: DataFrame, run:
         totals = sum_to_parent(panel(), ["state", "date"], {"cases": "confirmed", "population": "poblacion"})
         detail = rolling_change(totals, "state", "cases", rows=14, out="last14")
         detail = detail.withColumn("incidence", per_capita_rate("last14", "population", multiply_first=True))
-        labels = distinct_labels(totals, "state")
+        labels = totals.select("state")
         report = trailing_days(detail, first).select(F.col("state").alias("location"), "date", "incidence")
         rows = publish_report(report, f"{run}/{names['state']}", labels)
         runner.results.append(_as_result(rows, names["state"]))
@@ -317,13 +353,15 @@ def mx_incidence_job(
     """Municipal and state reports from the one snapshot chosen by the run
     time; the state report sums the untrimmed municipal panel.  Tagged
     ``municipality`` and ``state``."""
-    run = run_folder(out or default_output(spark), as_of)
+    out = out or default_output(spark)
+    run = new_version(out, as_of)
     runner = _Runner()
     feed = read_table(spark, tables_dir, "municipal_daily")
     catalogue = read_table(spark, tables_dir, "state_codes")
     _mx_reports(spark, feed, catalogue, f"{run}/mx", as_of, runner, {"municipality": "municipality", "state": "state"})
     _raise_failures(runner)
     write_status(spark, f"{run}/mx", runner.status)
+    record_version(spark, out, as_of, "mx", f"{run}/mx")
     return _drop_slot(_union(runner.results, spark))
 
 
@@ -333,7 +371,7 @@ def mx_incidence_job(
 def _ca_reports(spark: SparkSession, feed: DataFrame, run: str, as_of: dt.datetime, runner: _Runner, names: dict) -> None:
     def provinces() -> DataFrame:
         all_rows = canada.rates_long(feed)
-        labels = distinct_labels(all_rows, "location")
+        labels = all_rows.select("location")
         first = first_kept_date(as_of, canada.RETENTION_DAYS, inclusive=False)
         rows = publish_report(trailing_days(all_rows, first), f"{run}/{names['province']}", labels)
         runner.results.append(_as_result(rows, names["province"]))
@@ -363,8 +401,9 @@ def daily_refresh_all(
     """All nine reports of one run time.  A failing report (missing file,
     unknown code, ...) fails only itself and the reports built on it; the
     status table records which failed and why.  Rerunning the same run time
-    replaces the same folders with the same rows."""
-    run = run_folder(out or default_output(spark), as_of) + "/all"
+    gives a new version with the same rows."""
+    out = out or default_output(spark)
+    run = new_version(out, as_of) + "/all"
     runner = _Runner()
     t = partial(read_table, spark, tables_dir)
     _world_reports(
@@ -381,11 +420,12 @@ def daily_refresh_all(
     )
     _ca_reports(spark, t("province_rates"), run, as_of, runner, {"province": "ca_province"})
     write_status(spark, run, runner.status)
+    record_version(spark, out, as_of, "all", run)
     return _union(runner.results, spark)
 
 
 def read_status(spark: SparkSession, out: str, as_of: dt.datetime) -> DataFrame:
-    return spark.read.parquet(run_folder(out, as_of) + "/all/_status")
+    return spark.read.parquet(f"{latest_version(spark, out, as_of, 'all')}/_status")
 
 
 def common_incidence_panel(
@@ -398,8 +438,10 @@ def common_incidence_panel(
         t("country_rates"), t("county_reports"), t("county_population"), t("municipal_daily"), t("state_codes"),
         t("province_rates"), as_of,
     )
-    path = run_folder(out or default_output(spark), as_of) + "/common_panel"
+    out = out or default_output(spark)
+    path = new_version(out, as_of) + "/common_panel"
     panel.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("level").parquet(path)
+    record_version(spark, out, as_of, "common_panel", path)
     return spark.read.parquet(path).select("level", "location", "date", "incidence")
 
 
@@ -412,7 +454,8 @@ def world_summary_from_published(
     """Publish the country report as a wide CSV, read it back (ignoring an
     ``id`` column) and derive the latest World value, the World series and
     the look-back table, each written as CSV."""
-    run = run_folder(out or default_output(spark), as_of) + "/published"
+    out = out or default_output(spark)
+    run = new_version(out, as_of) + "/published"
     report = world.country_incidence(read_table(spark, tables_dir, "country_rates"), as_of)
     publish_wide_csv(report, f"{run}/country/csv")
     long = store(read_wide_report(spark, f"{run}/country/csv"), f"{run}/_work/country_read_back")
@@ -423,6 +466,7 @@ def world_summary_from_published(
     publish_world_series(history, f"{run}/history")
     lookback = store(lookback_table(long, anchors), f"{run}/lookback/rows")
     publish_lookback(lookback, f"{run}/lookback")
+    record_version(spark, out, as_of, "published", run)
     return _union(
         [
             _as_result(latest, "latest"),

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from casewatch.functions.dates import first_kept_date, snapshot_key
 from casewatch.functions.expressions import location_label, parent_code, per_capita_rate
 from casewatch.operators.checks import FeedError, require_no_rows, require_rows
-from casewatch.operators.joins import broadcast_if_bounded, lookup_region
+from casewatch.operators.joins import lookup_region
 from casewatch.operators.reshape import unpivot_panel
 from casewatch.operators.panel import rolling_change, running_total, sum_to_parent, tag, trailing_days
 
@@ -68,6 +68,8 @@ def municipalities(snapshot: DataFrame, catalogue: DataFrame) -> DataFrame:
         "state",
         "state",
     ).drop("_state_code")
+    # The code is read by every use of the rows, so none passes an unknown state.
+    named = named.withColumn("cve_ent", F.when(F.col("state").isNotNull(), F.col("cve_ent")))
     return named.withColumn(
         "location", location_label(F.col("nombre"), ", ", F.col("state"), f", {COUNTRY_SUFFIX}")
     )
@@ -190,7 +192,7 @@ def unknown_state_codes(feed: DataFrame, catalogue: DataFrame) -> DataFrame:
     the catalogue."""
     codes = feed.select(F.col("cve_ent").cast("long").alias("cve_ent")).distinct()
     codes = codes.withColumn("state_code", parent_code("cve_ent"))
-    known = broadcast_if_bounded(catalogue.select(F.col("code").cast("long").alias("state_code")))
+    known = catalogue.select(F.col("code").cast("long").alias("state_code"))
     return codes.join(known, "state_code", "left_anti").select("cve_ent", "state_code")
 
 
@@ -222,7 +224,7 @@ def snapshot_revisions(feed: DataFrame) -> DataFrame:
         F.lead("snapshot").over(Window.orderBy("snapshot")).alias("_new"),
     ).where(F.col("_new").isNotNull())
     long = all_snapshots_long(feed).select("snapshot", "cve_ent", "date", "daily")
-    old = long.join(broadcast_if_bounded(pairs), F.col("snapshot") == F.col("_old")).select(
+    old = long.join(pairs, F.col("snapshot") == F.col("_old")).select(
         "_new", "cve_ent", "date", F.col("daily").alias("old")
     )
     new = long.select(F.col("snapshot").alias("_new"), "cve_ent", "date", F.col("daily").alias("new"))

@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 
 from casewatch.functions.dates import first_kept_date, report_file_dates
 from casewatch.functions.expressions import per_capita_rate
-from casewatch.operators.joins import broadcast_if_bounded
 from casewatch.operators.panel import (
     latest_record,
     previous_row_change,
@@ -110,7 +109,7 @@ def collapsed_lines(lines: DataFrame, keys: Sequence[str] = (), dated: bool = Fa
 def joined_lines(collapsed: DataFrame, census: DataFrame) -> DataFrame:
     """Collapsed lines joined (inner) to the keyed census on the repaired
     code; ``population`` counts the census population once per line."""
-    dim = broadcast_if_bounded(keyed_census(census).select(F.col("fips").alias("fips_filled"), "population"))
+    dim = keyed_census(census).select(F.col("fips").alias("fips_filled"), "population")
     joined = collapsed.join(dim, "fips_filled", "inner")
     return joined.withColumn("population", F.col("population") * F.col("lines"))
 
@@ -297,7 +296,7 @@ def unmatched_report_keys(reports: DataFrame, census: DataFrame, as_of: dt.datet
     """Combined keys with lines lost at the census join: the smallest lost
     code (NULL if only blanks) and how many lines are lost."""
     collapsed = collapsed_lines(unstamped_window_lines(reports, as_of), dated=True)
-    codes = broadcast_if_bounded(
+    codes = (
         keyed_census(census).select(F.col("fips").alias("fips_filled")).distinct().withColumn("_matched", F.lit(True))
     )
     marked = collapsed.join(codes, "fips_filled", "left")

@@ -10,10 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from casewatch.functions.expressions import nan_to_null
-from casewatch.operators.joins import broadcast_if_bounded
-
-# Most fields a daily report line may have; later fields are ignored.
-MAX_FIELDS = 64
 
 
 def _nan_free(df: DataFrame) -> DataFrame:
@@ -47,12 +43,15 @@ def scan_daily_files(
 
     Each file's own header (the line holding ``header_marker``) binds its
     columns by name: headers are taken per file (one small row per file),
-    broadcast when their count is bounded, and every line picks its fields
-    by the position its file gives.  A file lacking a wanted column fails
+    and every line picks its fields
+    by the position its file gives.  The longest header sets how many fields
+    are read.  A file lacking a wanted column fails
     the job; a missing file fails the scan.  Rows are stamped with the date
     in the file name.
     """
-    raw_schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(MAX_FIELDS)])
+    header_lines = spark.read.text(list(paths)).where(F.col("value").contains(header_marker))
+    fields = (header_lines.agg(F.max(F.regexp_count("value", F.lit(",")))).first()[0] or 0) + 1
+    raw_schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(fields)])
     raw = (
         spark.read.schema(raw_schema)
         .option("header", False)
@@ -61,11 +60,11 @@ def scan_daily_files(
         .csv(list(paths))
         .withColumn("_file", F.col("_metadata.file_path"))
     )
-    cells = F.array(*[F.col(f"_c{i}") for i in range(MAX_FIELDS)])
+    cells = F.array(*[F.col(f"_c{i}") for i in range(fields)])
     is_header = F.coalesce(F.array_contains(cells, header_marker), F.lit(False))
     headers = raw.where(is_header).select("_file", cells.alias("_header"))
     data = raw.where(~is_header).select("_file", cells.alias("_cells"))
-    joined = data.join(broadcast_if_bounded(headers), "_file")
+    joined = data.join(headers, "_file")
     picked = {}
     for name, dtype in columns.items():
         pos = F.array_position(F.col("_header"), name).cast("int")

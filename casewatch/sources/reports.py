@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casewatch.functions.expressions import quoted_name
-from casewatch.operators.reshape import MAX_WIDE_COLUMNS, distinct_labels, unpivot_panel
+from casewatch.config import fresh_dir
+from casewatch.operators.reshape import unpivot_panel
 
 
 def csv_field(c: Column) -> Column:
@@ -27,15 +28,31 @@ def csv_field(c: Column) -> Column:
     return F.coalesce(F.when(text.rlike('[",\r\n]'), quoted).otherwise(text), F.lit(""))
 
 
-def _header_field(label: str) -> str:
-    if any(ch in label for ch in ',"\r\n'):
-        return '"' + label.replace('"', '""') + '"'
-    return label
+def label_positions(spark: SparkSession, labels: DataFrame | Sequence[str]) -> DataFrame:
+    """Report columns as ``(_label, _pos)``, stored and numbered from 1.
+
+    A table of labels (its first column) is numbered in their order; a
+    sequence keeps its own.  A NULL label fails, and so does a repeated one in
+    a sequence.
+    """
+    if isinstance(labels, DataFrame):
+        found = labels.select(F.col(quoted_name(labels.columns[0])).cast("string").alias("_label")).distinct()
+        numbered = found.withColumn("_pos", F.row_number().over(Window.orderBy("_label")))
+    else:
+        if len(set(labels)) != len(labels):
+            raise ValueError("report column labels must be distinct")
+        numbered = spark.createDataFrame([(x, i) for i, x in enumerate(labels, 1)], "_label string, _pos int")
+    path = fresh_dir(spark, "report-labels")
+    numbered.write.parquet(path)
+    positions = spark.read.schema(numbered.schema).parquet(path)
+    if positions.where(F.col("_label").isNull()).count():
+        raise ValueError("a NULL label cannot head a report column")
+    return positions
 
 
 def wide_csv_lines(
     report: DataFrame,
-    labels: Sequence[str] | None = None,
+    labels: DataFrame | Sequence[str] | None = None,
     row: str = "date",
     column: str = "location",
     value: str = "incidence",
@@ -46,25 +63,15 @@ def wide_csv_lines(
     ``labels`` fixes the columns (for example the locations seen before a
     date trim, which then stay as blank columns); by default they are the
     report's distinct locations, sorted.  Each cell is joined to its column
-    position (the label list is bounded and broadcast), a line's cells are
+    position, which Spark keeps as a table of any length, a line's cells are
     sorted by position, and each cell is written after as many commas as
     columns since the previous present cell, so a line costs time linear in
     its cells.  A repeated row/label cell, or a label outside ``labels``,
     fails the job.
     """
-    if labels is None:
-        labels = distinct_labels(report, column)
-    labels = list(labels)
-    if len(set(labels)) != len(labels):
-        raise ValueError("report column labels must be distinct")
-    if len(labels) > MAX_WIDE_COLUMNS:
-        raise ValueError(f"more than {MAX_WIDE_COLUMNS} report columns; publish long")
-    spark = report.sparkSession
-    n = len(labels)
-    positions = spark.createDataFrame(
-        [(label, i + 1) for i, label in enumerate(labels)], f"{quoted_name('_label')} string, _pos int"
-    )
-    placed = report.join(F.broadcast(positions), F.col(column) == F.col("_label"), "left")
+    positions = label_positions(report.sparkSession, report.select(column) if labels is None else labels)
+    n = positions.count()
+    placed = report.join(positions, F.col(column) == F.col("_label"), "left")
     pos = F.coalesce(
         F.col("_pos"), F.raise_error(F.concat(F.lit("report label outside the columns: "), F.col(column).cast("string")))
     )
@@ -87,9 +94,11 @@ def wide_csv_lines(
         F.col(row).cast("string").alias("_order"),
         line.alias("value"),
     )
-    header_text = ",".join([_header_field(row_header)] + [_header_field(x) for x in labels])
-    header = spark.range(1).select(
-        F.lit(0).alias("_part"), F.lit(None).cast("string").alias("_order"), F.lit(header_text).alias("value")
+    heads = F.sort_array(F.collect_list(F.struct("_pos", csv_field(F.col("_label")).alias("t"))))
+    header = positions.agg(heads.alias("_h")).select(
+        F.lit(0).alias("_part"),
+        F.lit(None).cast("string").alias("_order"),
+        F.array_join(F.concat(F.array(csv_field(F.lit(row_header))), F.col("_h.t")), ",").alias("value"),
     )
     return header.unionByName(body)
 
@@ -97,7 +106,7 @@ def wide_csv_lines(
 def publish_wide_csv(
     report: DataFrame,
     path: str,
-    labels: Sequence[str] | None = None,
+    labels: DataFrame | Sequence[str] | None = None,
     row: str = "date",
     column: str = "location",
     value: str = "incidence",
@@ -147,7 +156,9 @@ def read_wide_report(
     cells come back as NULL rows, as the wide file cannot tell a blank cell
     from an absent one.  Several files under ``path`` must share one header.
     """
-    raw = spark.read.option("header", False).option("escape", '"').option("multiLine", True).csv(path)
+    commas = spark.read.text(path).agg(F.max(F.regexp_count("value", F.lit(",")))).first()[0] or 0
+    reader = spark.read.option("header", False).option("escape", '"').option("multiLine", True)
+    raw = reader.option("maxColumns", max(commas + 2, 512)).csv(path)
     positional = raw.columns
     cells = F.array(*[F.col(c) for c in positional])
     is_header = F.coalesce(F.array_contains(cells, row_header), F.lit(False))
@@ -155,8 +166,6 @@ def read_wide_report(
     if len(headers) != 1:
         raise ValueError(f"{path}: expected one shared header line, found {len(headers)}")
     header = headers[0]
-    if len(header) > MAX_WIDE_COLUMNS + 2:
-        raise ValueError(f"{path}: more than {MAX_WIDE_COLUMNS} report columns")
     row_at = header.index(row_header)
     picked = [i for i, name in enumerate(header) if i != row_at and name not in ignore and name is not None]
     body = raw.where(~is_header)
