@@ -22,6 +22,7 @@ from casewatch.llm import (
     token_counts,
     tokens,
 )
+from casewatch.llm.storage import stored
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,7 +74,7 @@ def pages_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame
     pages = spark.read.parquet(f"{tables_dir}/pages.parquet")
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     texts = pages.select("page_id", host.alias("host"), lines.visible_text(F.col("html")).alias("text"))
-    return lines.without_site_lines(texts, "host", "text")
+    return lines.without_site_lines(stored(texts, "page-texts"), "host", "text")
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
