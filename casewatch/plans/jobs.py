@@ -72,7 +72,7 @@ def record_version(spark: SparkSession, out: str, as_of: dt.datetime, job: str,
 
 def latest_version(spark: SparkSession, out: str, as_of: dt.datetime, job: str) -> str | None:
     """The folder of the last finished run of ``job`` (``world``, ``us``, ``mx``,
-    ``all``, ``common_panel`` or ``published``), or None."""
+    ``all``, ``common_panel``, ``published`` or a single report's name), or None."""
     last = _versions(spark, out, as_of, job)
     return last[0]["folder"] if last else None
 
@@ -161,7 +161,7 @@ def write_status(spark: SparkSession, run: str, status: list[tuple[str, str, str
     spark.createDataFrame(status, schema).coalesce(1).write.mode("overwrite").parquet(f"{run}/_status")
 
 
-class _Runner:
+class ReportRunner:
     """Runs named report steps, recording failures instead of stopping."""
 
     def __init__(self) -> None:
@@ -188,16 +188,17 @@ class _Runner:
 # National job ---------------------------------------------------------------
 
 
-def _world_reports(
-    spark: SparkSession, rates: DataFrame, run: str, as_of: dt.datetime, runner: _Runner, names: dict, anchors_first: bool = False
+def world_reports(
+    spark: SparkSession, rates: DataFrame, run: str, as_of: dt.datetime, runner: ReportRunner, names: dict, anchors_first: bool = False
 ) -> None:
+    """The country report and those of its derived reports that ``names`` holds."""
     state: dict[str, object] = {}
 
     def country() -> DataFrame:
-        staged = store(world.country_incidence(rates, as_of), f"{run}/_work/country")
+        rows = store(world.country_incidence(rates, as_of), f"{run}/{names['country']}/rows")
         if anchors_first:
-            collect_anchors(anchor_dates(staged))
-        rows = publish_report(staged, f"{run}/{names['country']}")
+            collect_anchors(anchor_dates(rows))
+        publish_wide_csv(rows, f"{run}/{names['country']}/csv")
         state["rows"] = rows
         runner.results.append(_as_result(rows, names["country"]))
         return rows
@@ -222,12 +223,12 @@ def _world_reports(
         return rows
 
     runner.run(names["country"], country)
-    runner.run(names["latest"], latest, needs=(names["country"],))
-    runner.run(names["history"], history, needs=(names["country"],))
-    runner.run(names["lookback"], lookback, needs=(names["country"],))
+    for key, step in (("latest", latest), ("history", history), ("lookback", lookback)):
+        if key in names:
+            runner.run(names[key], step, needs=(names["country"],))
 
 
-def _raise_failures(runner: _Runner) -> None:
+def raise_failures(runner: ReportRunner) -> None:
     failed = [s for s in runner.status if s[1] != "ok"]
     if failed:
         raise RuntimeError("; ".join(f"{n}: {e}" for n, _, e in failed))
@@ -242,10 +243,10 @@ def world_incidence_job(
     ``history`` and ``lookback``."""
     out = out or default_output(spark)
     run = new_version(out, as_of)
-    runner = _Runner()
+    runner = ReportRunner()
     names = {"country": "incidence", "latest": "latest", "history": "history", "lookback": "lookback"}
-    _world_reports(spark, read_table(spark, tables_dir, "country_rates"), f"{run}/world", as_of, runner, names, anchors_first=True)
-    _raise_failures(runner)
+    world_reports(spark, read_table(spark, tables_dir, "country_rates"), f"{run}/world", as_of, runner, names, anchors_first=True)
+    raise_failures(runner)
     write_status(spark, f"{run}/world", runner.status)
     record_version(spark, out, as_of, "world", f"{run}/world")
     return _union(runner.results, spark)
@@ -254,7 +255,7 @@ def world_incidence_job(
 # US job ---------------------------------------------------------------------
 
 
-def _us_reports(spark: SparkSession, reports: DataFrame, census: DataFrame, run: str, as_of: dt.datetime, runner: _Runner, names: dict) -> None:
+def us_reports(spark: SparkSession, reports: DataFrame, census: DataFrame, run: str, as_of: dt.datetime, runner: ReportRunner, names: dict) -> None:
     first = first_kept_date(as_of, us.RETENTION_DAYS, inclusive=False)
     state: dict[str, DataFrame] = {}
 
@@ -282,8 +283,9 @@ def _us_reports(spark: SparkSession, reports: DataFrame, census: DataFrame, run:
         runner.results.append(_as_result(rows, names["county"]))
         return rows
 
-    runner.run(names["state"], states)
-    runner.run(names["county"], counties)
+    for key, step in (("state", states), ("county", counties)):
+        if key in names:
+            runner.run(names[key], step)
 
 
 def _drop_slot(df: DataFrame, level_name: str = "level") -> DataFrame:
@@ -298,11 +300,11 @@ def us_incidence_job(
     ``county``."""
     out = out or default_output(spark)
     run = new_version(out, as_of)
-    runner = _Runner()
+    runner = ReportRunner()
     reports = read_table(spark, tables_dir, "county_reports")
     census = read_table(spark, tables_dir, "county_population")
-    _us_reports(spark, reports, census, f"{run}/us", as_of, runner, {"state": "state", "county": "county"})
-    _raise_failures(runner)
+    us_reports(spark, reports, census, f"{run}/us", as_of, runner, {"state": "state", "county": "county"})
+    raise_failures(runner)
     write_status(spark, f"{run}/us", runner.status)
     record_version(spark, out, as_of, "us", f"{run}/us")
     return _drop_slot(_union(runner.results, spark))
@@ -311,7 +313,7 @@ def us_incidence_job(
 # Municipal job --------------------------------------------------------------
 
 
-def _mx_reports(spark: SparkSession, feed: DataFrame, catalogue: DataFrame, run: str, as_of: dt.datetime, runner: _Runner, names: dict) -> None:
+def mx_reports(spark: SparkSession, feed: DataFrame, catalogue: DataFrame, run: str, as_of: dt.datetime, runner: ReportRunner, names: dict) -> None:
     first = first_kept_date(as_of, mexico.RETENTION_DAYS, inclusive=False)
     state: dict[str, DataFrame] = {}
 
@@ -343,8 +345,9 @@ def _mx_reports(spark: SparkSession, feed: DataFrame, catalogue: DataFrame, run:
         runner.results.append(_as_result(rows, names["state"]))
         return rows
 
-    runner.run(names["municipality"], towns)
-    runner.run(names["state"], states)
+    for key, step in (("municipality", towns), ("state", states)):
+        if key in names:
+            runner.run(names[key], step)
 
 
 def mx_incidence_job(
@@ -355,11 +358,11 @@ def mx_incidence_job(
     ``municipality`` and ``state``."""
     out = out or default_output(spark)
     run = new_version(out, as_of)
-    runner = _Runner()
+    runner = ReportRunner()
     feed = read_table(spark, tables_dir, "municipal_daily")
     catalogue = read_table(spark, tables_dir, "state_codes")
-    _mx_reports(spark, feed, catalogue, f"{run}/mx", as_of, runner, {"municipality": "municipality", "state": "state"})
-    _raise_failures(runner)
+    mx_reports(spark, feed, catalogue, f"{run}/mx", as_of, runner, {"municipality": "municipality", "state": "state"})
+    raise_failures(runner)
     write_status(spark, f"{run}/mx", runner.status)
     record_version(spark, out, as_of, "mx", f"{run}/mx")
     return _drop_slot(_union(runner.results, spark))
@@ -368,7 +371,7 @@ def mx_incidence_job(
 # Provincial job -------------------------------------------------------------
 
 
-def _ca_reports(spark: SparkSession, feed: DataFrame, run: str, as_of: dt.datetime, runner: _Runner, names: dict) -> None:
+def ca_reports(spark: SparkSession, feed: DataFrame, run: str, as_of: dt.datetime, runner: ReportRunner, names: dict) -> None:
     def provinces() -> DataFrame:
         all_rows = canada.rates_long(feed)
         labels = all_rows.select("location")
@@ -404,9 +407,9 @@ def daily_refresh_all(
     gives a new version with the same rows."""
     out = out or default_output(spark)
     run = new_version(out, as_of) + "/all"
-    runner = _Runner()
+    runner = ReportRunner()
     t = partial(read_table, spark, tables_dir)
-    _world_reports(
+    world_reports(
         spark,
         t("country_rates"),
         run,
@@ -414,11 +417,11 @@ def daily_refresh_all(
         runner,
         {"country": "country", "latest": "world_latest", "history": "world_history", "lookback": "country_lookback"},
     )
-    _us_reports(spark, t("county_reports"), t("county_population"), run, as_of, runner, {"state": "us_state", "county": "us_county"})
-    _mx_reports(
+    us_reports(spark, t("county_reports"), t("county_population"), run, as_of, runner, {"state": "us_state", "county": "us_county"})
+    mx_reports(
         spark, t("municipal_daily"), t("state_codes"), run, as_of, runner, {"municipality": "mx_municipality", "state": "mx_state"}
     )
-    _ca_reports(spark, t("province_rates"), run, as_of, runner, {"province": "ca_province"})
+    ca_reports(spark, t("province_rates"), run, as_of, runner, {"province": "ca_province"})
     write_status(spark, run, runner.status)
     record_version(spark, out, as_of, "all", run)
     return _union(runner.results, spark)

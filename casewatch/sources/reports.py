@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from casewatch.functions.expressions import quoted_name
 from casewatch.config import fresh_dir
-from casewatch.operators.reshape import unpivot_panel
 
 
 def csv_field(c: Column) -> Column:
@@ -66,7 +65,8 @@ def wide_csv_lines(
     position, which Spark keeps as a table of any length, a line's cells are
     sorted by position, and each cell is written after as many commas as
     columns since the previous present cell, so a line costs time linear in
-    its cells.  A repeated row/label cell, or a label outside ``labels``,
+    its cells.  A cell that is present but has no value is written as ``""``,
+    an absent one as nothing.  A repeated row/label cell, or a label outside ``labels``,
     fails the job.
     """
     positions = label_positions(report.sparkSession, report.select(column) if labels is None else labels)
@@ -76,7 +76,7 @@ def wide_csv_lines(
         F.col("_pos"), F.raise_error(F.concat(F.lit("report label outside the columns: "), F.col(column).cast("string")))
     )
     cells = placed.groupBy(row).agg(
-        F.sort_array(F.collect_list(F.struct(pos.alias("p"), csv_field(F.col(value)).alias("t")))).alias("_c")
+        F.sort_array(F.collect_list(F.struct(pos.alias("p"), F.when(F.col(value).isNull(), '""').otherwise(csv_field(F.col(value))).alias("t")))).alias("_c")
     )
 
     def piece(cell: Column, i: Column) -> Column:
@@ -150,30 +150,33 @@ def read_wide_report(
 ) -> DataFrame:
     """A published wide report as long rows ``(location, date, value)``.
 
-    The file is read by position and its labels are taken from its own
-    header line, so labels that differ only in case, or hold dots and
-    quotes, stay distinct.  An ``id`` column, if present, is ignored.  Blank
-    cells come back as NULL rows, as the wide file cannot tell a blank cell
-    from an absent one.  Several files under ``path`` must share one header.
+    Labels come from the file's own header, so those that differ only in case,
+    or hold dots, quotes and line breaks, stay distinct.  Lines are split by
+    position and matched to the labels as rows, whatever their number.  A cell
+    written as ``""`` comes back as a NULL row, an absent one as no row, and
+    text that is no number fails.  An ``id`` column, if present, is ignored.
+    Several files under ``path`` must share one header.
     """
-    commas = spark.read.text(path).agg(F.max(F.regexp_count("value", F.lit(",")))).first()[0] or 0
-    reader = spark.read.option("header", False).option("escape", '"').option("multiLine", True)
-    raw = reader.option("maxColumns", max(commas + 2, 512)).csv(path)
-    positional = raw.columns
-    cells = F.array(*[F.col(c) for c in positional])
-    is_header = F.coalesce(F.array_contains(cells, row_header), F.lit(False))
-    headers = [list(r[0]) for r in raw.where(is_header).select(cells).distinct().limit(2).collect()]
-    if len(headers) != 1:
-        raise ValueError(f"{path}: expected one shared header line, found {len(headers)}")
-    header = headers[0]
-    row_at = header.index(row_header)
-    picked = [i for i, name in enumerate(header) if i != row_at and name not in ignore and name is not None]
-    body = raw.where(~is_header)
-    long = unpivot_panel(
-        body, [positional[row_at]], [positional[i] for i in picked], column, "_text", keys=[header[i] for i in picked]
+    day = r"(?:^|,)([0-9]{4}-[0-9]{2}-[0-9]{2})(?:,|$)"
+    lines = (
+        spark.read.option("lineSep", "\n")
+        .text(path)
+        .select("value", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_line"))
     )
-    return long.select(
-        F.col(column),
-        F.to_date(F.col(positional[row_at]), "yyyy-MM-dd").alias("date"),
-        F.col("_text").try_cast("double").alias(value),
+    # A label may hold line breaks: a header is all that is no line of a day.
+    parts = F.sort_array(F.collect_list(F.struct("_line", "value")))
+    heads = lines.where(~F.col("value").rlike(day)).groupBy("_file").agg(F.array_join(parts["value"], "\n").alias("_head"))
+    heads = heads.select("_head").distinct()
+    found = heads.count()
+    if found != 1:
+        raise ValueError(f"{path}: expected one shared header line, found {found}")
+    fields = F.regexp_extract_all(F.concat(F.lit(","), "_head"), F.lit(r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'), 1)
+    label = F.regexp_replace(F.regexp_replace("_field", r'(?s)^"(.*)"$', "$1"), '""', '"')
+    labels = heads.select(F.posexplode(fields).alias("_at", "_field")).select("_at", label.alias(column))
+    labels = labels.where(~F.col(column).isin("", row_header, *ignore))
+    cells = lines.where(F.col("value").rlike(day)).select(
+        F.to_date(F.regexp_extract("value", day, 1), "yyyy-MM-dd").alias("date"),
+        F.posexplode(F.split("value", ",")).alias("_at", "_text"),
     )
+    number = F.when(F.col("_text") != '""', F.col("_text")).cast("double")
+    return cells.where(F.col("_text") != "").join(labels, "_at").select(column, "date", number.alias(value))

@@ -81,7 +81,8 @@ def test_wide_csv_round_trip(spark, scratch):
     back = {(r["location"], r["date"]): r["incidence"] for r in read_wide_report(spark, path).collect()}
     for r in report.collect():
         assert back[(r["location"], r["date"])] == r["incidence"]
-    assert back[("Only Old", dt.date(2021, 1, 1))] is None
+    assert lines[0].endswith(",Only Old") or ",Only Old," in lines[0]
+    assert len(back) == report.count()
     assert back[("ABC", dt.date(2021, 1, 2))] is None
 
 
