@@ -83,7 +83,8 @@ def test_wide_csv_round_trip(spark, scratch):
         assert back[(r["location"], r["date"])] == r["incidence"]
     assert lines[0].endswith(",Only Old") or ",Only Old," in lines[0]
     assert len(back) == report.count()
-    assert back[("ABC", dt.date(2021, 1, 2))] is None
+    assert back[("aBc", dt.date(2021, 1, 2))] is None
+    assert ("ABC", dt.date(2021, 1, 2)) not in back
 
 
 def test_wide_csv_rejects_repeated_cells(spark, scratch):
@@ -95,13 +96,14 @@ def test_wide_csv_rejects_repeated_cells(spark, scratch):
 
 def test_read_back_ignores_id(spark, scratch):
     path = os.path.join(scratch, "with_id.csv")
-    _write(path, "id,date,World,X\n0,2021-01-01,0.5,\n1,2021-01-02,0.25,1\n")
+    _write(path, "id,date,World,X,Y\n0,2021-01-01,0.5,\"\",\n1,2021-01-02,0.25,1,2\n")
     got = sorted(tuple(r) for r in read_wide_report(spark, path).collect())
     assert got == [
         ("World", dt.date(2021, 1, 1), 0.5),
         ("World", dt.date(2021, 1, 2), 0.25),
         ("X", dt.date(2021, 1, 1), None),
         ("X", dt.date(2021, 1, 2), 1.0),
+        ("Y", dt.date(2021, 1, 2), 2.0),
     ]
 
 
@@ -114,7 +116,7 @@ def test_wide_csv_exact_text(spark, scratch):
     publish_wide_csv(report, path, labels=["a", "b", "c", "d", "e"])
     part = [f for f in os.listdir(path) if f.startswith("part-")][0]
     with open(os.path.join(path, part), encoding="utf-8") as f:
-        assert f.read().splitlines() == ["date,a,b,c,d,e", "2021-01-01,,2.0,,,", "2021-01-02,0.5,,,4.0,"]
+        assert f.read().splitlines() == ["date,a,b,c,d,e", '2021-01-01,,2.0,,"",', "2021-01-02,0.5,,,4.0,"]
 
 
 def test_wide_csv_rejects_label_outside_columns(spark, scratch):
