@@ -18,6 +18,8 @@ MAX_WORDS = 8
 #: Sentences in a run, and in a run of very short ones.
 RUN, LONG_RUN = 3, 10
 MIN_RUN_WORDS = 8
+#: Text handled at once, which bounds the memory of a Python worker.
+SLICE_BYTES = 1 << 18
 
 _ENDS = np.zeros(256, dtype=bool)
 _ENDS[list(b".!?,;:")] = True
@@ -56,7 +58,7 @@ def find_sentences(data: np.ndarray, offsets: np.ndarray) -> Sentences:
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column(0).to_numpy(zero_copy_only=False)
-        for row, data, offsets in utf8_slices(batch.column(1)):
+        for row, data, offsets in utf8_slices(batch.column(1), SLICE_BYTES):
             found = find_sentences(data, offsets)
             counts = np.bincount(found.rows, minlength=len(offsets) - 1)
             last = np.cumsum(counts)[found.rows]
@@ -84,7 +86,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row, data, offsets in utf8_slices(batch.column(1)):
+        for row, data, offsets in utf8_slices(batch.column(1), SLICE_BYTES):
             removed = batch.column(2).slice(row, len(offsets) - 1)
             found = find_sentences(data, offsets)
             counts = np.bincount(found.rows, minlength=len(offsets) - 1)
@@ -121,12 +123,12 @@ def without_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: st
     runs = stored(
         texts.where("doc_id IS NOT NULL").mapInArrow(_runs, "doc_id long, place int, covered int, run long"), "sentence-runs"
     )
-    repeated = stored(runs.groupBy("run").agg(F.count("*").alias("n")).where("n > 1").select("run"), "repeated-runs")
-    found = stored(likely_members(runs, "run", repeated).join(repeated, "run"), "found-runs")
     order = F.expr("cast(doc_id as decimal(20, 0)) * 2147483648 + place").cast("decimal(31, 0)")
-    firsts = found.groupBy("run").agg(F.min(order).alias("first"))
+    counted = runs.groupBy("run").agg(F.count("*").alias("n"), F.min(order).alias("first"))
+    repeated = stored(counted.where("n > 1").select("run", "first"), "repeated-runs")
     removed = (
-        found.join(firsts, "run")
+        likely_members(runs, "run", repeated.select("run"))
+        .join(repeated, "run")
         .where(order > F.col("first"))
         .select("doc_id", F.explode(F.expr("sequence(place, place + covered - 1)")).alias("sentence"))
         .groupBy("doc_id")
