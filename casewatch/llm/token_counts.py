@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 VOCABULARY = "piece_bpe_32k.model"
 WORD_START = "▁"
-MAX_NODES = 400_000
+#: Prefixes and words kept at a time, which bound a task's memory.
+MAX_NODES, MAX_WORDS = 400_000, 1_000_000
 
 
 def vocabulary(tokenizer_dir: str | None = None) -> dict[str, float]:
@@ -44,32 +45,38 @@ class WordTrie:
 
     def __init__(self, pieces: dict[str, float]):
         self.pieces = pieces
-        self.longest = max(map(len, pieces), default=1)
+        #: The lengths of pieces, longest first, by their last three letters (or all of fewer).
+        self.lengths: dict[str, list[int]] = {}
+        for length in sorted(set(map(len, pieces)), reverse=True):
+            for ending in {piece[-3:] for piece in pieces if len(piece) == length}:
+                self.lengths.setdefault(ending, []).append(length)
         self.unknown = min(pieces.values(), default=0.0) - 10
         self.counts: dict[str, int] = {}
         self._clear()
 
     def _clear(self) -> None:
-        self.children: list[dict[str, int]] = [{}]
+        #: From a node's number and the next letter's code point, as one number, to the next node.
+        self.edges: dict[int, int] = {}
         self.scores, self.tokens = [0.0], [0]
-        self.counts.clear()
 
     def insert(self, word: str) -> int:
-        pieces, scores, tokens, children = self.pieces, self.scores, self.tokens, self.children
+        pieces, lengths, scores, tokens, edges = self.pieces, self.lengths, self.scores, self.tokens, self.edges
         path, node = [0], 0
         for end, letter in enumerate(word, 1):
-            following = children[node].get(letter)
+            edge = node << 21 | ord(letter)
+            following = edges.get(edge)
             if following is None:
                 best, count = scores[node] + self.unknown, tokens[node] + len(letter.encode())
-                for begin in range(max(0, end - self.longest), end):
-                    piece = pieces.get(word[begin:end])
-                    if piece is not None and scores[path[begin]] + piece > best:
-                        best, count = scores[path[begin]] + piece, tokens[path[begin]] + 1
+                for size in range(min(end, 3), 0, -1):
+                    for length in lengths.get(word[end - size : end], ()):
+                        if length <= end:
+                            piece = pieces.get(word[end - length : end])
+                            if piece is not None and scores[path[end - length]] + piece > best:
+                                best, count = scores[path[end - length]] + piece, tokens[path[end - length]] + 1
                 following = len(scores)
-                children[node][letter] = following
+                edges[edge] = following
                 scores.append(best)
                 tokens.append(count)
-                children.append({})
             node = following
             path.append(node)
         return tokens[node]
@@ -79,6 +86,8 @@ class WordTrie:
         counts = self.counts
         if len(self.scores) > MAX_NODES:
             self._clear()
+        if len(counts) > MAX_WORDS:
+            counts.clear()
         for word in sorted(set(words).difference(counts)):
             counts[word] = self.insert(WORD_START + word)
         return sum(map(counts.__getitem__, words))
