@@ -20,7 +20,6 @@ from casewatch.llm import (
     repeated_spans,
     spot_signatures,
     token_counts,
-    tokens,
 )
 from casewatch.llm.storage import stored
 
@@ -47,7 +46,7 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as pieces of training sequences of 2,048 tokens."""
-    pieces = packing.pack(tokens.with_token_ids(_documents(spark, tables_dir)))
+    pieces = packing.pack_texts(_documents(spark, tables_dir))
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )

@@ -11,6 +11,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casewatch.llm.tokens import encoding
+
 POOL = 512
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -105,22 +107,7 @@ class _Packer:
             yield from self.rows(own)
 
 
-def pack(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """Packs examples into sequences under limits on tokens, segments and loss-bearing tokens.
-
-    ``examples`` has ``doc_id``, ``ids`` (little-endian 32-bit token ids) and
-    optionally ``loss_tokens``: how many tokens at the end bear loss, all of
-    them if the column is missing or null.  Returns one row per piece: where
-    it begins in its example, its length and ids, the example's length, its
-    sequence and its place there.  An example without ids gives no piece.
-
-    Each task packs what it reads, so nothing is shuffled, and holds a pool of
-    examples, not its whole partition.  Examples are cut only to fill a gap
-    that none fits.  The last sequence of a task is cut into lengths that are
-    powers of two, which need no padding.
-    """
-    loss = F.col("loss_tokens").cast("long") if "loss_tokens" in examples.columns else F.lit(None).cast("long")
-
+def _packing(limits: Limits):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = _Packer(limits, TaskContext.get().partitionId() << 36)
         types = [pa.int64()] * 3 + [pa.large_binary()] + [pa.int64()] * 3
@@ -131,8 +118,9 @@ def pack(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)], names=names)
 
         for batch in batches:
-            for doc_id, ids, loss_tokens in zip(*(column.to_pylist() for column in batch.columns)):
+            for doc_id, ids, *loss in zip(*(column.to_pylist() for column in batch.columns)):
                 tokens = len(ids or b"") // 4
+                loss_tokens = loss[0] if loss else None
                 if not tokens:
                     continue
                 packer.add(doc_id, ids, tokens if loss_tokens is None else min(max(loss_tokens, 0), tokens))
@@ -151,4 +139,33 @@ def pack(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
         if out:
             yield batch_of(out)
 
-    return examples.select(F.col("doc_id").cast("long"), "ids", loss.alias("loss_tokens")).mapInArrow(run, SCHEMA)
+    return run
+
+
+def pack(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """Packs examples into sequences under limits on tokens, segments and loss-bearing tokens.
+
+    ``examples`` has ``doc_id``, ``ids`` (little-endian 32-bit token ids) and
+    optionally ``loss_tokens``: how many tokens at the end bear loss, all of
+    them if the column is missing or null.  Returns one row per piece: where
+    it begins in its example, its length and ids, the example's length, its
+    sequence and its place there.  An example without ids gives no piece.
+
+    Each task packs what it reads, so nothing is shuffled, and holds a pool of
+    examples, not its whole partition.  Examples are cut only to fill a gap
+    that none fits.  The last sequence of a task is cut into lengths that are
+    powers of two, which need no padding.
+    """
+    loss = F.col("loss_tokens").cast("long") if "loss_tokens" in examples.columns else F.lit(None).cast("long")
+    return examples.select(F.col("doc_id").cast("long"), "ids", loss.alias("loss_tokens")).mapInArrow(_packing(limits), SCHEMA)
+
+
+def pack_texts(docs: DataFrame, limits: Limits = Limits(), tokenizer_dir: str | None = None) -> DataFrame:
+    """Encodes the whole texts of ``(doc_id, text)`` and packs them as ``pack`` does.
+
+    Both steps share one Python process for each task, so the ids are never
+    sent back to Spark in between.  A null text counts as empty.
+    """
+    encode, packed = encoding(tokenizer_dir), _packing(limits)
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return texts.mapInArrow(lambda batches: packed(encode(batches)), SCHEMA)

@@ -6,7 +6,7 @@ import base64
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import tiktoken
@@ -52,11 +52,9 @@ class _Encoder(dict):
         return self.raw(first) + b"".join(map(self.__getitem__, rest))
 
 
-def with_token_ids(texts: DataFrame, tokenizer_dir: str | None = None, end_id: int = 1) -> DataFrame:
-    """Encodes ``(doc_id, text)`` as ``(doc_id, ids)``.
+def encoding(tokenizer_dir: str | None = None, end_id: int = 1) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function for tasks that turns batches of ``(doc_id, text)`` into ``(doc_id, ids)``.
 
-    ``ids`` holds the ids of the whole text and then ``end_id`` as
-    little-endian 32-bit numbers.  A null text counts as empty.
     ``tokenizer_dir`` is the folder of the vocabulary; it defaults to the
     environment variable ``TOKENIZER_DIR``.  The file is read here, not on
     the executors.
@@ -73,5 +71,14 @@ def with_token_ids(texts: DataFrame, tokenizer_dir: str | None = None, end_id: i
                 ids = [encoder.ids(text or "") + end for text in part.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.large_binary())], names=["doc_id", "ids"])
 
+    return run
+
+
+def with_token_ids(texts: DataFrame, tokenizer_dir: str | None = None, end_id: int = 1) -> DataFrame:
+    """Encodes ``(doc_id, text)`` as ``(doc_id, ids)``.
+
+    ``ids`` holds the ids of the whole text and then ``end_id`` as
+    little-endian 32-bit numbers.  A null text counts as empty.
+    """
     texts = texts.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return texts.mapInArrow(run, "doc_id long, ids binary")
+    return texts.mapInArrow(encoding(tokenizer_dir, end_id), "doc_id long, ids binary")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewatch.llm import language, lines, mixing, near_duplicates, packing, tokens
+from casewatch.llm import language, lines, mixing, near_duplicates, packing
 from casewatch.llm.storage import stored
 
 
@@ -36,7 +36,7 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Packs the documents' token ids into sequences."""
-    return packing.pack(tokens.with_token_ids(docs))
+    return packing.pack_texts(docs)
 
 
 STAGES = [

@@ -124,7 +124,8 @@ def test_packed_pieces_hold_every_token_once(docs, rows, empty):
             assert piece.offset == filled
             filled += piece.length
         assert filled == 2048 or filled & (filled - 1) == 0
-    assert packing.pack(tokens.with_token_ids(empty)).count() == 0
+    assert sorted(packing.pack_texts(docs).collect(), key=lambda p: (p.doc_id, p.start)) == pieces
+    assert packing.pack_texts(empty).count() == packing.pack(tokens.with_token_ids(empty)).count() == 0
 
 
 def test_packing_keeps_all_limits(spark):
