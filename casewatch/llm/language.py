@@ -48,7 +48,7 @@ class LanguageModel:
     def probabilities(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Calibrated probabilities for each row of ``offsets`` and language."""
         totals = np.zeros((len(offsets) - 1, len(self.languages) + 1))
-        block = 1 << 20
+        block = 1 << 18
         for order in ORDERS:
             n = max(0, len(data) - order + 1)
             begins, ends = np.minimum(offsets[:-1], n), np.minimum(np.maximum(offsets[1:] - order + 1, offsets[:-1]), n)
