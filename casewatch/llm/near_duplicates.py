@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewatch.llm.components import connected_components
-from casewatch.llm.storage import likely_members, stored
+from casewatch.llm.storage import likely_members, split_by_keys, stored
 from casewatch.llm.text_arrays import find_words, mix64, utf8_slices, whole_groups
 
 REGISTERS = 128
@@ -266,7 +266,10 @@ def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80)
     groups = stored(near_duplicates(docs, words, percent).select("doc_id", "kept"), "groups")
     repeated = groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").limit(1).count()
     dropped = groups.where("NOT kept").select(F.col("doc_id").alias("dropped_id"))
-    kept = docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    # Only rows that may have to go are shuffled for the join; the others stay where they are.
+    rows = docs.select(F.col("doc_id").cast("long").alias("id"), F.struct("*").alias("row"))
+    doubtful, others = split_by_keys(rows, "id", dropped)
+    kept = doubtful.join(dropped, F.col("id") == F.col("dropped_id"), "left_anti").unionByName(others).select("row.*")
     if not repeated:
         return kept
     return kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).unionByName(kept.where("doc_id IS NULL"))
