@@ -77,7 +77,7 @@ def repaired_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def collapsed_lines(lines: DataFrame, keys: Sequence[str] = (), dated: bool = False) -> DataFrame:
+def collapsed_lines(lines: DataFrame, dated: bool = False) -> DataFrame:
     """Lines collapsed per key, file, code, state and unassigned flag, with
     repaired codes.
 
@@ -90,17 +90,25 @@ def collapsed_lines(lines: DataFrame, keys: Sequence[str] = (), dated: bool = Fa
     that screen would otherwise be pushed below the collapse and parse a
     date on every line.
     """
-    keys = list(keys)
+    return with_filled_codes(_collapsed(lines, dated))
+
+
+def _collapsed(lines: DataFrame, dated: bool = False) -> DataFrame:
     file_col = "report_date" if "report_date" in lines.columns else "source_file"
     lines = lines.where(F.col("combined_key").isNotNull())
     unassigned = F.coalesce(F.col("admin2") == F.lit(UNASSIGNED), F.lit(False))
     collapsed = lines.groupBy(
-        *keys, "combined_key", file_col, "fips", "province_state", unassigned.alias("unassigned")
+        "combined_key", file_col, "fips", "province_state", unassigned.alias("unassigned")
     ).agg(F.sum("confirmed").alias("confirmed"), F.count(F.lit(1)).alias("lines"))
     if file_col == "source_file":
         collapsed = with_report_date(collapsed)
         if not dated:
             collapsed = collapsed.where(F.col("report_date").isNotNull())
+    return collapsed
+
+
+def with_filled_codes(collapsed: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Adds ``fips_filled``: the code, or the smallest one of the same combined key."""
     per_key = Window.partitionBy(*keys, "combined_key")
     filled = F.coalesce(F.col("fips"), F.min("fips").over(per_key)).cast("long")
     return collapsed.withColumn("fips_filled", filled)
@@ -307,17 +315,18 @@ def unmatched_report_keys(reports: DataFrame, census: DataFrame, as_of: dt.datet
 
 
 def backfill_lines(reports: DataFrame, first_run: dt.date, last_run: dt.date, run_time: dt.time) -> DataFrame:
-    """US lines assigned to every run date whose file range holds them.
+    """Collapsed US lines assigned to every run date whose file range holds them.
 
     A line of file date r belongs to the runs R with R-384 <= r <= R-2, so it
     is repeated once per such run: every run sees exactly its own files.
+    Lines are collapsed before they are repeated.
     """
     first_as_of = dt.datetime.combine(first_run, run_time)
     last_as_of = dt.datetime.combine(last_run, run_time)
     lo, _ = report_file_dates(first_as_of)
     _, hi = report_file_dates(last_as_of)
     require_daily_files(reports, lo, hi)
-    lines = us_lines(reports, lo, hi)
+    lines = _collapsed(us_lines(reports, lo, hi, stamp=False), dated=True)
     back_first = (first_as_of.date() - report_file_dates(first_as_of)[0]).days
     back_last = (first_as_of.date() - report_file_dates(first_as_of)[1]).days
     start = F.greatest(F.lit(first_run), F.date_add("report_date", back_last))
@@ -332,7 +341,7 @@ def state_incidence_backfill(
     run would have computed it, in one plan keyed by ``as_of_date``."""
     keys = ["as_of_date"]
     lines = backfill_lines(reports, first_run, last_run, run_time)
-    joined = joined_lines(collapsed_lines(lines, keys), census)
+    joined = joined_lines(with_filled_codes(lines, keys), census)
     totals = state_daily_totals(joined, keys).withColumnRenamed("confirmed", "cases")
     detail = incidence_detail(totals, "state", keys)
     sample = dt.datetime.combine(first_run, run_time)
