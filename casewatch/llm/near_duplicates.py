@@ -36,6 +36,8 @@ _HASH_BITS, _VALUE_BITS, _MANTISSA_BITS = 52, 45, 10
 _LOW = np.uint64((1 << _HASH_BITS) - 1)
 #: Chance that two different minima get the same compressed register.
 _COLLISION = 2.0**-_MANTISSA_BITS * 0.7
+#: For each register, the order in which it looks for a filled one.
+_DONORS = np.argsort(mix64(np.arange(1, REGISTERS**2 + 1, dtype=np.uint64)).reshape(REGISTERS, REGISTERS), axis=1)
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -79,14 +81,22 @@ def registers(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def densified(regs: np.ndarray) -> np.ndarray:
-    """Fills each empty register from the next filled one, marked by its distance."""
+    """Fills each empty register from a filled one, marked by its place.
+
+    Every register looks for a donor in a random order of its own.  Registers
+    of a short text therefore agree with those of another one independently,
+    and a single differing shingle doesn't change a whole stretch of them.
+    """
     out = regs.copy()
-    short = np.flatnonzero((regs == 0).any(axis=1) & (regs != 0).any(axis=1))
-    twice = np.concatenate([regs[short], regs[short]], axis=1)
-    at = np.where(twice != 0, np.arange(2 * REGISTERS), 4 * REGISTERS)
-    donor = np.minimum.accumulate(at[:, ::-1], axis=1)[:, ::-1][:, :REGISTERS]
-    lent = np.take_along_axis(regs[short], donor % REGISTERS, axis=1)
-    out[short] = lent + ((donor - np.arange(REGISTERS)) * 40503).astype(np.uint16)
+    rows, places = np.nonzero((regs == 0) & (regs != 0).any(axis=1)[:, None])
+    for turn in range(REGISTERS):
+        if not len(rows):
+            break
+        donors = _DONORS[places, turn]
+        lent = regs[rows, donors]
+        found = lent != 0
+        out[rows[found], places[found]] = lent[found] + (donors[found] * 40503).astype(np.uint16)
+        rows, places = rows[~found], places[~found]
     return out
 
 
@@ -136,7 +146,8 @@ def _resembling(similarity: float):
         for table, bounds in whole_groups(batches, "cell"):
             sizes = table["n_shingles"].to_numpy()
             sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
-            spread = 4 * np.sqrt(similarity * (1 - similarity) / np.minimum(sizes, REGISTERS))
+            # Registers that share a donor count as one, so the estimate varies more than its registers suggest.
+            spread = 4 * np.sqrt(2 * similarity * (1 - similarity) / np.minimum(sizes, REGISTERS))
             keep = np.zeros(len(sizes), bool)
             for lo, hi in zip(bounds[:-1], bounds[1:]):
                 for i in range(lo, hi - 1):

@@ -88,6 +88,20 @@ def test_near_duplicates_match_all_pairs(docs, rows, empty):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(i for i in root if root[i] == i)
 
 
+def test_short_near_duplicates_are_found(spark):
+    """Pairs of short texts whose last words differ, just above the limit and just below it."""
+    rows, want = [], {}
+    for common, differ in ((6, 1), (12, 2), (17, 3), (34, 6), (5, 1), (11, 2)):
+        for _ in range(150):
+            first = len(rows)
+            words = [f"w{first}x{i}" for i in range(common + 2)]
+            rows += [(first, " ".join(words)), (first + 1, " ".join(words + [f"v{first}x{i}" for i in range(differ)]))]
+            want[first] = first
+            want[first + 1] = first if 100 * common >= 85 * (common + differ) else first + 1
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85)
+    assert {r.doc_id: r.component_id for r in found.collect()} == want
+
+
 def test_linked_finds_chains_that_miss_the_central_row():
     sets = [np.arange(i, i + 20, dtype=np.uint64) for i in (0, 1, 2, 3, 50, 51)]
     label = near_duplicates.linked(np.concatenate(sets), np.full(6, 20), 85)
