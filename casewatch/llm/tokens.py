@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 from array import array
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
+#: The same vocabulary with the tokens that were added to it, such as the end of a text.
+DEFINITION = "byte_bpe_50k.json"
 #: How the vocabulary's byte-level BPE splits a text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -26,9 +29,14 @@ class _Encoder(dict):
 
     A space before a visible character always begins a new piece of the split
     pattern, so a text can be encoded word by word and common words only once.
+    An added token that stands in a text gets its one id, and what is before
+    and after it is encoded on its own.
     """
 
-    def __init__(self, ranks: bytes):
+    def __init__(self, ranks: bytes, added: dict[str, int]):
+        self.added = {token: array("I", [id_]).tobytes() for token, id_ in added.items()}
+        longest_first = sorted(map(re.escape, added), key=len, reverse=True)
+        self.split = re.compile(f"({'|'.join(longest_first)})").split if added else lambda text: [text]
         pairs = (line.split() for line in ranks.splitlines() if line)
         self.bpe = tiktoken.Encoding(
             "bytes", pat_str=PATTERN, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={}
@@ -46,6 +54,12 @@ class _Encoder(dict):
         return ids
 
     def ids(self, text: str) -> bytes:
+        parts = self.split(text)
+        if len(parts) == 1:
+            return self.plain_ids(text)
+        return b"".join(self.added[part] if i % 2 else self.plain_ids(part) for i, part in enumerate(parts))
+
+    def plain_ids(self, text: str) -> bytes:
         if _ODD_SPACES.search(text):
             return self.raw(text)
         first, *rest = text.split(" ")
@@ -56,15 +70,18 @@ def encoding(tokenizer_dir: str | None = None, end_id: int = 1) -> Callable[[Ite
     """A function for tasks that turns batches of ``(doc_id, text)`` into ``(doc_id, ids)``.
 
     ``tokenizer_dir`` is the folder of the vocabulary; it defaults to the
-    environment variable ``TOKENIZER_DIR``.  The file is read here, not on
+    environment variable ``TOKENIZER_DIR``.  The files are read here, not on
     the executors.
     """
-    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as file:
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, VOCABULARY), "rb") as file:
         ranks = file.read()
+    with open(os.path.join(folder, DEFINITION), encoding="utf-8") as file:
+        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
     end = array("I", [end_id]).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(ranks)
+        encoder = _Encoder(ranks, added)
         for batch in batches:
             for row in range(0, batch.num_rows, 500):
                 part = batch.slice(row, 500)

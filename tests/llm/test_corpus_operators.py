@@ -124,7 +124,6 @@ def test_packed_pieces_hold_every_token_once(docs, rows, empty):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     want = {row[0]: tokenizer.encode(row[1] or "", add_special_tokens=False).ids + [1] for row in rows}
     pieces = sorted(packing.pack(tokens.with_token_ids(docs)).collect(), key=lambda p: (p.doc_id, p.start))
     got: dict[int, list[int]] = {}
