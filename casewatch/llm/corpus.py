@@ -69,7 +69,7 @@ def licence_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pages_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The text of every web page without the lines that a tenth of its host's pages carry."""
+    """The text of every web page without the lines that over a twentieth of its host's pages carry."""
     pages = spark.read.parquet(f"{tables_dir}/pages.parquet")
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     texts = pages.select("page_id", host.alias("host"), lines.visible_text(F.col("html")).alias("text"))

@@ -16,7 +16,7 @@ def visible_text(html: Column) -> Column:
     return F.trim(F.regexp_replace(html, r"[ \t]*\n\s*", "\n"))
 
 
-def without_site_lines(pages: DataFrame, site: str, text: str, max_ratio: float = 0.1, min_pages: int = 5, counted: bool = True) -> DataFrame:
+def without_site_lines(pages: DataFrame, site: str, text: str, max_ratio: float = 0.05, min_pages: int = 5, counted: bool = True) -> DataFrame:
     """Drops the lines that more than ``max_ratio`` of a site's pages carry.
 
     Returns the rows of ``pages`` with ``text`` cleaned and ``dropped_lines``
@@ -24,6 +24,9 @@ def without_site_lines(pages: DataFrame, site: str, text: str, max_ratio: float
     it.  Lines on fewer than ``min_pages`` pages stay, and so do blank ones.  A
     null text stays null; pages without a site form one site.
 
+    Boilerplate usually stands on a tenth of a site's pages or more.  The ratio
+    is half of that, so that chance doesn't decide on which sites it goes.
+
     The lines to drop are few: a site whose pages have ``n`` lines on average
     has at most ``n / max_ratio`` of them.  They therefore travel as one array
     for each site, and only they are compared with the pages' lines.

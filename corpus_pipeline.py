@@ -19,7 +19,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops the lines that a tenth of a source's documents carry; ``n_chars`` follows."""
+    """Drops the lines that over a twentieth of a source's documents carry; ``n_chars`` follows."""
     cleaned = lines.without_site_lines(docs, "source", "text", counted=False)
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 

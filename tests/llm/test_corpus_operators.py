@@ -198,6 +198,18 @@ def test_site_lines(spark, empty):
     assert lines.without_site_lines(empty, "source", "text").count() == 0
 
 
+def test_boilerplate_goes_from_every_site(spark):
+    """A line on about a tenth of the pages goes from each site; sentences on a few in a hundred stay."""
+    rows = []
+    for site in range(20):
+        pick = random.Random(site)
+        menu, often = set(pick.sample(range(500), 43 + site)), set(pick.sample(range(500), 5 + site // 2))
+        rows += [(len(rows) + i, f"s{site}", f"own {i}" + "\nMenu" * (i in menu) + "\nYes." * (i in often)) for i in range(500)]
+    table = spark.createDataFrame(rows, "page_id long, site string, text string")
+    found = {r.page_id: r.text for r in lines.without_site_lines(table, "site", "text").collect()}
+    assert found == {i: text.replace("\nMenu", "") for i, _, text in rows}
+
+
 def test_repeated_passages_go_once(spark, docs, rows, empty):
     passage = "It begins here. " + ". ".join(" ".join(words_of(100 + i, 9)) for i in range(7)) + ". "
     table = spark.createDataFrame(
