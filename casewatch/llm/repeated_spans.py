@@ -15,44 +15,46 @@ from casewatch.llm.text_arrays import find_words, mix64, utf8_slices
 
 #: Words in a sentence at most; a longer one counts as several.
 MAX_WORDS = 8
-#: Sentences in a run, and in a run of very short ones.
-RUN, LONG_RUN = 3, 10
-MIN_RUN_WORDS = 8
+#: Words in a run at least.  A passage of 50 words always holds a run: cuts agree
+#: from its 8th word to its 43rd, so the first one comes after 14 words at most
+#: and the last one after 35 at least.
+RUN_WORDS = 21
 #: Text handled at once, which bounds the memory of a Python worker.
 SLICE_BYTES = 1 << 18
 
 _ENDS = np.zeros(256, dtype=bool)
 _ENDS[list(b".!?,;:")] = True
-_ODD = mix64(np.arange(1, 33, dtype=np.uint64)) | np.uint64(1)
+_ODD = mix64(np.arange(1, RUN_WORDS + MAX_WORDS, dtype=np.uint64)) | np.uint64(1)
 
 
 class Sentences(NamedTuple):
-    """Each sentence's hash, row, count of words, and where its bytes begin."""
+    """Each sentence's row, its first word, and where its bytes begin; and the hashes of all words."""
 
-    hashes: np.ndarray
     rows: np.ndarray
-    words: np.ndarray
+    first: np.ndarray
     starts: np.ndarray
+    hashes: np.ndarray
 
 
 def find_sentences(data: np.ndarray, offsets: np.ndarray) -> Sentences:
-    """Cuts texts after closing marks, commas and line breaks, and every eight words.
+    """Cuts texts after closing marks, commas and line breaks, and long sentences between words.
 
-    Counting begins anew with each sentence.  A passage that was cut out of
-    the middle of a text is therefore cut at the same words as in the text,
-    from the first sentence that begins in it.
+    Of any eight words in a row, the one with the least hash begins a
+    sentence.  A passage is therefore cut at the same words wherever it
+    stands, but for the seven words at each of its ends.
     """
     hashes, rows, starts, ends = find_words(data, offsets)
     if not len(hashes):
-        return Sentences(hashes, rows, rows, rows)
+        return Sentences(rows, rows, rows, hashes)
     breaks = np.concatenate([[0], np.cumsum(data == 10)])
     opens = np.ones(len(hashes), bool)
     opens[1:] = (rows[1:] != rows[:-1]) | _ENDS[data[ends[:-1] - 1]] | (breaks[starts[1:]] > breaks[ends[:-1]])
-    at = np.arange(len(hashes))
-    place = (at - np.maximum.accumulate(np.where(opens, at, 0))) % MAX_WORDS
-    first = np.flatnonzero(place == 0)
-    sums = np.add.reduceat(hashes * _ODD[place], first)
-    return Sentences(mix64(sums), rows[first], np.diff(first, append=len(hashes)), starts[first])
+    if len(hashes) >= MAX_WORDS:
+        least = np.lib.stride_tricks.sliding_window_view(hashes, MAX_WORDS).argmin(axis=1)
+        in_one_row = np.flatnonzero(rows[: len(least)] == rows[MAX_WORDS - 1 :])
+        opens[in_one_row + least[in_one_row]] = True
+    first = np.flatnonzero(opens)
+    return Sentences(rows[first], first, starts[first], hashes)
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,22 +65,23 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts = np.bincount(found.rows, minlength=len(offsets) - 1)
             last = np.cumsum(counts)[found.rows]
             place = np.arange(len(found.rows)) - (last - counts[found.rows])
-            words = np.concatenate([[0], np.cumsum(found.words)])
-            covered = np.zeros(len(place), np.int32)
-            hashes = np.zeros(len(place), np.uint64)
-            for length in (RUN, LONG_RUN):
-                at = np.flatnonzero((covered == 0) & (np.arange(len(place)) + length <= last))
-                at = at[words[at + length] - words[at] >= MIN_RUN_WORDS]
-                covered[at] = length
-                for i in range(length):
-                    hashes[at] += found.hashes[at + i] * _ODD[16 + i]
-            at = np.flatnonzero(covered)
+            bounds = np.append(found.first, len(found.hashes))
+            at = np.flatnonzero(bounds[last] - found.first >= RUN_WORDS)
+            end = np.searchsorted(bounds, found.first[at] + RUN_WORDS)
+            # The last run of a text takes in what is left of it.
+            final = np.append(found.rows[at[1:]] != found.rows[at[:-1]], True)[: len(at)]
+            end = np.where(final, last[at], end)
+            words = bounds[end] - found.first[at]
+            hashes = words.astype(np.uint64)
+            for i in range(words.max(initial=0)):
+                inside = np.flatnonzero(words > i) if i >= RUN_WORDS else slice(None)
+                hashes[inside] += found.hashes[found.first[at[inside]] + i] * _ODD[i]
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(ids[row + found.rows[at]]),
                     pa.array(place[at].astype(np.int32)),
-                    pa.array(covered[at]),
-                    pa.array(mix64(hashes[at] + covered[at].astype(np.uint64)).view(np.int64)),
+                    pa.array((end - at).astype(np.int32)),
+                    pa.array(mix64(hashes).view(np.int64)),
                 ],
                 names=["doc_id", "place", "covered", "run"],
             )
@@ -109,10 +112,11 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def without_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Removes the sentences of passages that stand elsewhere already.
 
-    Every run of three consecutive sentences is hashed, without regard to
-    case and white space; where they have fewer than eight words together, a
-    run of ten.  Of equal runs the first one stays, by document id and then by
-    place; all sentences that another one covers go.
+    From every sentence on, as many as have 21 words together form a run, which
+    is hashed without regard to case and white space.  Of equal runs the first
+    one stays, by document id and then by place; all sentences that another one
+    covers go.  So no passage of 50 words stays twice, wherever it begins, and
+    a repeat of less than 21 words never goes on its own.
 
     Returns ``(doc_id, text, n_sentences, removed)``: the text that is left
     and the numbers of the removed sentences from 0.  A null or blank text has

@@ -223,6 +223,24 @@ def test_repeated_passages_go_once(spark, docs, rows, empty):
     assert repeated_spans.without_repeated_spans(empty).count() == 0
 
 
+def test_passages_without_marks_go_and_common_sentences_stay(spark):
+    """Fifty words without any mark go wherever they begin; a sentence that many texts share stays."""
+    notice = "This work is licensed under the GNU General Public License, version 3."
+    rows = []
+    for group in range(40):
+        passage = words_of(1000 + group, 50)
+        for i in range(4):
+            own = words_of(5000 + 4 * group + i, 60)
+            rows.append((len(rows), " ".join([*own[: 20 + i], *passage, *own[20 + i :]]) + f"\n{notice}\n{own[0]} {own[1]}"))
+    found = repeated_spans.without_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    seen = set()
+    for r in sorted(found, key=lambda r: r.doc_id):
+        words = r.text.split()
+        windows = {tuple(words[i : i + 50]) for i in range(len(words) - 49)}
+        assert notice in r.text and not windows & seen and bool(r.removed) == (r.doc_id % 4 > 0)
+        seen |= windows
+
+
 def test_token_counts_match_a_unigram_tokenizer(docs, rows, empty):
     from tokenizers import Tokenizer, models
 
