@@ -2,54 +2,99 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Notices and short licences in full, by their usual identifiers.
-KNOWN = {
-    "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        "Released under the Apache License, Version 2.0.",
-        "This work is licensed under the Apache License, Version 2.0.",
-    ],
-    "MIT": [
-        "Licensed under the MIT License.",
-        "Released under the MIT License.",
-        "This work is licensed under the MIT License.",
-        """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
-        associated documentation files (the "Software"), to deal in the Software without restriction, including
-        without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
-        copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the
-        following conditions:
-        The above copyright notice and this permission notice shall be included in all copies or substantial
-        portions of the Software.
-        THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
-        LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO
-        EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER
-        IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR
-        THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
-    ],
-    "ISC": [
-        "Released under the ISC License.",
-        """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
-        hereby granted, provided that the above copyright notice and this permission notice appear in all copies.
-        THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE
-        INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR
-        ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF
-        USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF
-        OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.""",
-    ],
-    "GPL-3.0-only": [
-        "Licensed under the GNU General Public License, version 3.",
-        "This work is licensed under the GNU General Public License, version 3.",
-    ],
-    "GPL-2.0-only": ["This work is licensed under the GNU General Public License, version 2."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under CC BY 4.0."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "This work is licensed under CC BY-SA 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under CC BY-NC 4.0."],
-    "CC0-1.0": ["Licensed under CC0 1.0."],
-    "all-rights-reserved": ["All rights reserved."],
+#: What licences are called in notices, besides their identifiers.
+NAMES = {
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache 2.0 License", "Apache 2.0", "Apache Software License 2.0"],
+    "MIT": ["MIT License", "MIT/Expat License", "Expat License"],
+    "ISC": ["ISC License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License", "FreeBSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License", "Revised BSD License"],
+    "MPL-1.1": ["Mozilla Public License, Version 1.1", "Mozilla Public License 1.1", "MPL 1.1"],
+    "MPL-2.0": ["Mozilla Public License, Version 2.0", "Mozilla Public License 2.0", "MPL 2.0"],
+    "CC0-1.0": ["CC0 1.0", "CC0", "CC0 1.0 Universal", "CC0 1.0 Universal Public Domain Dedication", "Creative Commons Zero 1.0"],
+}
+for _id, _full, _versions in (
+    ("GPL", "GNU General Public License", ("1.0", "2.0", "3.0")),
+    ("LGPL", "GNU Lesser General Public License", ("2.1", "3.0")),
+    ("LGPL", "GNU Library General Public License", ("2.0",)),
+    ("AGPL", "GNU Affero General Public License", ("3.0",)),
+):
+    for _version in _versions:
+        _called = [
+            f"{name}{version}"
+            for name in (_full, _full.removeprefix("GNU "), _id, f"GNU {_id}")
+            for version in {f" version {_version}", f" version {_version.removesuffix('.0')}", f" v{_version.removesuffix('.0')}"}
+        ]
+        _called += [f"{_id}v{_version.removesuffix('.0')}", f"{_id}-{_version}"]
+        NAMES[f"{_id}-{_version}-only"] = [x + only for x in _called for only in ("", " only")]
+        NAMES[f"{_id}-{_version}-or-later"] = [
+            x + later for x in _called for later in (" or later", " or any later version", " or (at your option) any later version")
+        ]
+for _id, _full in {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}.items():
+    for _version in ("3.0", "4.0"):
+        _called = [f"CC {_id} {_version}", f"Creative Commons {_full} {_version}"]
+        _called += [f"{x} {kind}" for x in _called for kind in ("International", "Unported")]
+        NAMES[f"CC-{_id}-{_version}"] = [x + end for x in _called for end in ("", " License")]
+
+#: How notices begin in their canonical form: what is licensed, how, and on which terms.
+OPENING = (
+    "^(?:this (?:work|software|program|project|code|file|document|package|library|article|text|content|page|site) is )?"
+    "(?:licensed|released|distributed|published|available|made available|provided) under (?:the terms of )?(?:the |a )?"
+)
+#: Headings that short licences have or lack.
+HEADINGS = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The 2-Clause BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The 3-Clause BSD License"],
 }
+_LAST_TERM = "END OF TERMS AND CONDITIONS"
+
+
+def notices() -> dict[str, list[str]]:
+    """A notice for every name of a licence; ``key`` knows its other openings."""
+    found = {
+        licence: [f"SPDX-License-Identifier: {licence}", *(f"Licensed under {name}" for name in [licence, *names])]
+        for licence, names in NAMES.items()
+    }
+    return found | {"all-rights-reserved": ["All rights reserved."]}
+
+
+def full_texts() -> dict[str, list[str]]:
+    """Whole licences from ``licence_texts``, with and without headings and appendices.
+
+    A file is called by the licence's identifier; what follows two underscores
+    tells apart several wordings of one licence.
+    """
+    found: dict[str, list[str]] = {}
+    for file in sorted(files(__package__).joinpath("licence_texts").iterdir(), key=lambda file: file.name):
+        licence, text = file.name.removesuffix(".txt").split("__")[0], file.read_text(encoding="utf-8")
+        own = found.setdefault(licence, [])
+        terms, last, _ = text.partition(_LAST_TERM)
+        if last:
+            own += [terms, terms + last]
+        for heading in ["", *HEADINGS.get(licence, [])]:
+            own += [f"{heading}\n{reserved}\n{text}" for reserved in ("All rights reserved.", "") if heading or reserved]
+        own.append(text)
+    return found
+
+
+#: Notices and whole licences by their usual identifiers.
+KNOWN = notices()
+for _licence, _texts in full_texts().items():
+    KNOWN[_licence] = KNOWN.get(_licence, []) + _texts
 
 #: Spellings that count as equal, in lower case and without punctuation, and their common form.
 SPELLINGS = {
@@ -75,22 +120,22 @@ def canonical_lines(text: Column) -> Column:
     return F.filter(F.transform(F.split(text, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
-def digest(lines: Column) -> Column:
-    """The digest of a whole text, however it is broken into lines."""
-    return F.sha2(F.array_join(lines, " "), 256)
+def key(canonical: Column) -> Column:
+    """What a canonical line or text is looked up by; all openings of a notice count as one."""
+    return F.sha2(F.regexp_replace(canonical, OPENING, "licensed under "), 256)
 
 
 def licence_digests(spark, known: dict[str, list[str]] = KNOWN) -> DataFrame:
-    """The catalogue as ``(licence, digest)``."""
+    """The catalogue as ``(licence, key)``."""
     rows = [(licence, text) for licence, texts in known.items() for text in texts]
     found = spark.createDataFrame(rows, "licence string, text string")
-    return found.select("licence", digest(canonical_lines(F.col("text"))).alias("digest")).dropDuplicates(["digest"])
+    return found.select("licence", key(F.array_join(canonical_lines(F.col("text")), " ")).alias("key")).dropDuplicates(["key"])
 
 
 def scan(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Looks up every whole text and every line of it among known licences.
 
-    ``known`` has ``licence`` and ``digest``.  A text's digest is taken of its
+    ``known`` has ``licence`` and ``key``.  A text's digest is taken of its
     canonical form, so case, punctuation, copyright lines and equivalent
     spellings don't matter.  Lines are looked up as well, since notices stand
     in longer texts as a line of their own.
@@ -102,16 +147,17 @@ def scan(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: st
     id share their notices, and a row without an id has none.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    digests = F.transform(canonical_lines(F.col("text")), lambda line: F.sha2(line, 256))
+    keys = F.transform(canonical_lines(F.col("text")), key)
     notices = (
-        texts.select("doc_id", F.explode(digests).alias("digest"))
-        .join(known, "digest")
+        texts.select("doc_id", F.explode(keys).alias("key"))
+        .join(known, "key")
         .groupBy("doc_id")
         .agg(F.array_sort(F.collect_set("licence")).alias("notices"))
     )
     return (
-        texts.select("doc_id", digest(canonical_lines(F.col("text"))).alias("digest"))
-        .join(known, "digest", "left")
+        texts.select("doc_id", F.array_join(canonical_lines(F.col("text")), " ").alias("canonical"))
+        .select("doc_id", F.sha2("canonical", 256).alias("digest"), key(F.col("canonical")).alias("key"))
+        .join(known, "key", "left")
         .join(notices, "doc_id", "left")
         .select("doc_id", "digest", "licence", F.coalesce("notices", F.array().cast("array<string>")).alias("notices"))
     )

@@ -264,6 +264,24 @@ def test_licences(spark, docs, empty):
     assert licences.scan(empty, known).count() == 0
 
 
+def test_whole_licences_and_notices_of_every_kind(spark):
+    folder = os.path.join(os.path.dirname(licences.__file__), "licence_texts")
+    texts = {name: open(os.path.join(folder, name), encoding="utf-8").read() for name in sorted(os.listdir(folder))}
+    rows = [(name.removesuffix(".txt").split("__")[0], text) for name, text in texts.items()]
+    rows.append(("MIT", "The MIT License (MIT)\n\nCopyright (c) 2020 Someone\n\n" + texts["MIT.txt"]))
+    lines_ = {
+        "Licensed under the ISC License.": "ISC",
+        "Released under CC0 1.0.": "CC0-1.0",
+        "Released under the GNU General Public License, version 3.": "GPL-3.0-only",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+        "This program is distributed under the terms of the GNU GPL v2 or later": "GPL-2.0-or-later",
+    }
+    table = [(i, text) for i, (_, text) in enumerate(rows)] + [(100 + i, f"a text\n{line}\n") for i, line in enumerate(lines_)]
+    found = licences.scan(spark.createDataFrame(table, "doc_id long, text string"), licences.licence_digests(spark)).collect()
+    assert {r.doc_id: r.licence for r in found if r.doc_id < 100} == {i: licence for i, (licence, _) in enumerate(rows)}
+    assert {r.doc_id: r.notices for r in found if r.doc_id >= 100} == {100 + i: [x] for i, x in enumerate(lines_.values())}
+
+
 def test_fingerprints_and_edits(docs, rows, empty):
     found = {r.doc_id: r for r in spot_signatures.fingerprints_and_edits(docs).collect()}
     texts = [row[1] or "" for row in rows]
