@@ -7,27 +7,41 @@ from pyspark.sql import functions as F
 
 from casewatch.llm.storage import likely_members, stored
 
-#: Very frequent words of English, German, French and Spanish.
-ANCHORS = (
-    "the of and to in a is that for it as was with be by on are this or from at "
-    "der die das und den von zu mit sich des auf für ist im dem nicht ein eine "
-    "le la les de et un une en que qui dans pour pas sur au du "
-    "el los las y por con no se su del es lo"
-).split()
+#: How many of the most frequent words open chains.
+ANCHORS = 80
+#: One word in so many opens a chain by its hash, in texts of any language.
+HASHED_ONE_IN = 8
 IDS_PER_RUN = 2000
+_SEPARATORS = r"[^\p{L}\p{N}]+"
 
 
-def signatures(text: Column) -> Column:
+def frequent_words(docs: DataFrame, count: int = ANCHORS) -> list[str]:
+    """The words that ``(text, ...)`` holds most often, by falling count and then in their order."""
+    words = docs.select(F.explode(F.split(F.lower("text"), _SEPARATORS)).alias("word")).where("word <> ''")
+    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(count)
+    return [row.word for row in top.collect()]
+
+
+def signatures(text: Column, anchors: list[str]) -> Column:
     """The ordered set of a text's signatures as 32-bit hashes.
 
     Each run of anchor words, and the beginning of the text, opens a chain of
-    the next two words that aren't anchors; near the end it may be one.
+    the next two words that aren't anchors; near the end it may be one.  So
+    that every part of a text counts even where anchors are rare, words chosen
+    by their hash open chains of three words, and so do the last two words.
     """
-    words = F.concat(F.lit("\u0001 "), F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", "  "), F.lit(" "))
-    marked = F.regexp_replace(words, " (?:" + "|".join(ANCHORS) + ") ", "\u0001")
+    words = F.concat(F.lit("\u0001 "), F.regexp_replace(F.lower(text), _SEPARATORS, "  "), F.lit(" "))
+    marked = F.regexp_replace(words, " (?:" + "|".join(anchors) + ") ", "\u0001") if anchors else words
     tight = F.regexp_replace(marked, "[ \u0001]*\u0001[ \u0001]*", " \u0001")
     chains = F.regexp_extract_all(tight, F.lit("\u0001(?=([^ \u0001]+(?: +\u0001?[^ \u0001]+)?))"), F.lit(1))
-    return F.array_sort(F.array_distinct(F.transform(chains, lambda x: F.hash(F.regexp_replace(x, "[ \u0001]+", " ")))))
+    plain = F.trim(F.regexp_replace(F.lower(text), _SEPARATORS, " "))
+    threes = F.regexp_extract_all(plain, F.lit("(?<![^ ])(?=([^ ]+(?: [^ ]+)?(?: [^ ]+)?))"), F.lit(1))
+    chosen = F.filter(
+        threes,
+        lambda x: (F.pmod(F.xxhash64(F.substring_index(x, " ", 1)), F.lit(HASHED_ONE_IN)) == 0) | ~x.like("% % %"),
+    )
+    opened = F.transform(chains, lambda x: F.hash(F.regexp_replace(x, "[ \u0001]+", " ")))
+    return F.array_sort(F.array_distinct(F.concat(opened, F.transform(chosen, lambda x: F.hash(x)))))
 
 
 def likeness(a: Column, b: Column, least: float = 0.02) -> Column:
@@ -78,13 +92,14 @@ def fingerprints_and_edits(docs: DataFrame) -> DataFrame:
     without an id come after all others.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    rows = with_following(texts.withColumn("marks", signatures(F.col("text"))))
+    anchors = frequent_words(texts)
+    rows = with_following(texts.withColumn("marks", signatures(F.col("text"), anchors)))
     third = F.expr("length(text) div 3").cast("int")
     edited = F.concat(
         F.expr("left(text, cast(length(text) - length(text) div 3 as int))"),
         F.coalesce(F.substring("next_text", F.lit(1), third), F.lit("")),
     )
-    rows = rows.select("*", edited.alias("edited")).withColumn("edited_marks", signatures(F.col("edited")))
+    rows = rows.select("*", edited.alias("edited")).withColumn("edited_marks", signatures(F.col("edited"), anchors))
     text_of = lambda marks: F.array_join(F.col(marks).cast("array<string>"), " ")
     return rows.select(
         "doc_id",

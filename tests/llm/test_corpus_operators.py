@@ -282,6 +282,14 @@ def test_whole_licences_and_notices_of_every_kind(spark):
     assert {r.doc_id: r.notices for r in found if r.doc_id >= 100} == {100 + i: [x] for i, x in enumerate(lines_.values())}
 
 
+def test_fingerprints_cover_texts_without_frequent_words(spark):
+    """Texts of rare words that begin alike differ in their fingerprints, and so does an edited last third."""
+    rows = [(i, " ".join(["same", "beginning", *(f"w{i}x{k}" for k in range(60))])) for i in range(200)]
+    found = spot_signatures.fingerprints_and_edits(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len({r.fingerprint for r in found}) == len(rows)
+    assert all(r.near_next < 0.5 and r.near_edited < 1 for r in found)
+
+
 def test_fingerprints_and_edits(docs, rows, empty):
     found = {r.doc_id: r for r in spot_signatures.fingerprints_and_edits(docs).collect()}
     texts = [row[1] or "" for row in rows]
