@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from casewatch.llm import (
     exact_duplicates,
+    infilling,
     language,
     licences,
     lines,
     mixing,
     near_duplicates,
     packing,
+    repeated_bytes,
     repeated_spans,
     spot_signatures,
     token_counts,
@@ -89,3 +91,30 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words and unigram tokens of every document."""
     return token_counts.token_counts(_documents(spark, tables_dir), token_counts.vocabulary())
+
+
+def infilling_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is cut for a fill-in-the-middle example, with digests of the example and of the text behind it."""
+    made = infilling.fill_in_middle(_documents(spark, tables_dir))
+    return made.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.original_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def documents_without_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of every document without the 50-byte strings that an earlier one has."""
+    left = repeated_bytes.without_repeated_bytes(_documents(spark, tables_dir))
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
+    return left.select(
+        "doc_id",
+        (F.length("kept") + n_removed).alias("n_bytes"),
+        n_removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
