@@ -9,6 +9,7 @@ as a run.  Pieces that one document alone has are dropped first.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -21,10 +22,17 @@ from casewatch.llm.text_arrays import mix64, utf8_slices, whole_groups
 
 #: Pieces among which a string's bucket is chosen.
 CHOICES = 32
+#: Suffixes in a run at most.
+RUN_SUFFIXES = 256
 #: Runs of a bucket that are sorted together; a larger bucket is dealt over several first.
 BUCKET_RUNS = 5000
-#: Bits of the map that tells which pieces repeat: 32 megabytes, however many there are.
-MAP_BITS = 1 << 28
+#: Bits of the map that tells which pieces repeat, at least and at most: 128 megabytes,
+#: however many there are.  In a fuller map more runs travel in vain.
+MAP_BITS = 1 << 23, 1 << 30
+#: Largest count of large buckets that is broadcast, at 16 bytes each.
+BROADCAST_BUCKETS = 500_000
+#: Pieces that a task counts before it passes them on.
+HELD_PIECES = 1 << 22
 SLICE_BYTES = 1 << 17
 
 _PLACE = np.uint64((1 << 24) - 1)
@@ -35,6 +43,12 @@ def _words_at(data: np.ndarray) -> np.ndarray:
     return np.ndarray((len(data) - 7,), "<u8", data, 0, (1,))
 
 
+def _spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each item's number as often as it counts, and a running number from 0 beside it."""
+    owner = np.repeat(np.arange(len(counts)), counts)
+    return owner, np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
 class Runs(NamedTuple):
     """Runs of suffixes: row, first byte within the text, count, piece's hash, and first byte within the data."""
 
@@ -66,28 +80,66 @@ def find_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> Runs:
         rows = np.searchsorted(offsets, place, "right") - 1
         inside = np.flatnonzero(place + length <= offsets[rows + 1])
         chosen, rows = least[inside], rows[inside]
-        first = np.flatnonzero(np.append(True, chosen[1:] != chosen[:-1])[: len(chosen)])
-        counts = np.diff(np.append(first, len(chosen)))
+        pieces = hashes[chosen & _PLACE]
+        # In text that repeats itself one piece comes again and again; such a run is cut at a fixed length.
+        first = np.flatnonzero(np.append(True, (pieces[1:] != pieces[:-1]) | (rows[1:] != rows[:-1]))[: len(rows)])
+        counts = np.diff(np.append(first, len(rows)))
+        owner, nth = _spread(-(-counts // RUN_SUFFIXES))
+        first = first[owner] + nth * RUN_SUFFIXES
+        counts = np.minimum(counts[owner] - nth * RUN_SUFFIXES, RUN_SUFFIXES)
         at = place[inside[first]]
-        found.append((rows[first], at - offsets[rows[first]], counts, hashes[chosen[first] & _PLACE], at))
+        found.append((rows[first], at - offsets[rows[first]], counts, pieces[first], at))
     none = (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64), np.zeros(0, np.int64))
     return Runs(*(np.concatenate(x) for x in zip(none, *found)))
 
 
-def _pieces(length: int):
+def _counted_pieces(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The pieces of each document, once for each slice of it."""
-        for batch in batches:
-            for _, data, offsets in utf8_slices(batch.column(1), SLICE_BYTES):
-                found = find_runs(data, offsets, length)
-                order = np.lexsort((found.pieces, found.rows))
-                pieces, rows = found.pieces[order], found.rows[order]
-                new = np.append(True, (pieces[1:] != pieces[:-1]) | (rows[1:] != rows[:-1]))[: len(rows)]
-                yield pa.RecordBatch.from_arrays([pa.array(pieces[new].view(np.int64))], names=["piece"])
+        """Pieces and the documents that have them, counted in parts of the hash's first 16 bits.
+
+        A part lists the other 48 bits of its pieces, six bytes each.
+        """
+        found, held = [], 0
+        for batch in chain(batches, [None]):
+            for _, data, offsets in utf8_slices(batch.column(0), SLICE_BYTES) if batch else ():
+                runs = find_runs(data, offsets, length)
+                order = np.lexsort((runs.pieces, runs.rows))
+                pieces, rows = runs.pieces[order], runs.rows[order]
+                found.append(pieces[np.append(True, (pieces[1:] != pieces[:-1]) | (rows[1:] != rows[:-1]))[: len(rows)]])
+                held += len(found[-1])
+            if held > (0 if batch is None else HELD_PIECES):
+                pieces, counts = np.unique(np.concatenate(found), return_counts=True)
+                parts = pieces >> np.uint64(48)
+                first = np.flatnonzero(np.append(True, parts[1:] != parts[:-1]))
+                sizes = np.diff(np.append(first, len(parts)))
+                others, counts = (x.view(np.uint8).reshape(-1, 8) for x in (pieces, counts))
+                columns = [_slices(np.ascontiguousarray(x[:, :6]).ravel(), first * 6, sizes * 6) for x in (others, counts)]
+                yield pa.RecordBatch.from_arrays([pa.array(parts[first].astype(np.int32)), *columns], names=["part", "pieces", "counts"])
+                found, held = [], 0
 
     return run
 
 
+def _six_bytes(values: pa.ChunkedArray) -> np.ndarray:
+    packed = np.frombuffer(b"".join(values.to_pylist()), np.uint8).reshape(-1, 6)
+    wide = np.zeros((len(packed), 8), np.uint8)
+    wide[:, :6] = packed
+    return wide.view(np.int64).ravel()
+
+
+def _repeated_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds up the lists of each part and keeps the pieces of several documents."""
+    for table, bounds in whole_groups(batches, "part"):
+        part = np.repeat(table["part"].to_numpy().astype(np.int64), [len(x) // 6 for x in table["pieces"].to_pylist()])
+        pieces, counts = part << 48 | _six_bytes(table["pieces"]), _six_bytes(table["counts"])
+        order = np.argsort(pieces, kind="stable")
+        first = np.flatnonzero(np.append(True, np.diff(pieces[order]) != 0))
+        counts = np.add.reduceat(counts[order], first)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(pieces[order][first[counts > 1]]), pa.array(counts[counts > 1])], names=["piece", "docs"]
+        )
+
+
 def _slices(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
     """Parts of ``data`` as an array of byte strings."""
     ends = np.cumsum(sizes)
@@ -100,12 +152,15 @@ def _likely_runs(length: int, repeated):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The runs whose piece may repeat, with their bytes."""
         bits = np.frombuffer(repeated.value, np.uint8)
+        mask = np.uint64(len(bits) * 8 - 1)
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for row, data, offsets in utf8_slices(batch.column(1), SLICE_BYTES):
                 found = find_runs(data, offsets, length)
-                bit = found.pieces & np.uint64(MAP_BITS - 1)
-                found = Runs(*(x[(bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1) > 0] for x in found))
+                for shift in (np.uint64(0), np.uint64(32)):
+                    bit = found.pieces >> shift & mask
+                    likely = (bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1) > 0
+                    found = Runs(*(x[likely] for x in found))
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(found.pieces.view(np.int64)),
@@ -145,12 +200,6 @@ def repeated_windows(buckets: np.ndarray, docs: np.ndarray, starts: np.ndarray,
     return repeated
 
 
-def _spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each item's number as often as it counts, and a running number from 0 beside it."""
-    owner = np.repeat(np.arange(len(counts)), counts)
-    return owner, np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-
-
 def _spans(docs: np.ndarray, starts: np.ndarray, ends: np.ndarray, found: pa.Array | None = None) -> pa.RecordBatch:
     columns = [pa.array(docs), pa.array(starts), pa.array(ends), pa.nulls(len(docs), pa.binary()) if found is None else found]
     return pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "end", "bytes"])
@@ -217,16 +266,17 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([ids, pa.array(merged, kind), pa.array(kept, pa.binary())], names=["doc_id", "removed", "kept"])
 
 
-def _map_of(pieces: DataFrame) -> bytes:
-    """A map of bits, set for the hashes in ``pieces``."""
-    bit = F.col("piece").bitwiseAND(F.lit(MAP_BITS - 1)) + 1
+def _map_of(pieces: DataFrame, count: int) -> bytes:
+    """A map of bits, 16 or more for each of the ``count`` pieces, in which two of each are set."""
+    bits = min(max(1 << (16 * count).bit_length(), MAP_BITS[0]), MAP_BITS[1])
+    bit = F.explode(F.array(*(F.shiftrightunsigned("piece", x).bitwiseAND(F.lit(bits - 1)) + 1 for x in (0, 32))))
     filled = (
         pieces.select(bit.alias("bit"))
         .groupBy(F.bitmap_bucket_number("bit").alias("number"))
         .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
     )
-    whole = bytearray(MAP_BITS // 8)
-    for row in filled.collect():
+    whole = bytearray(bits // 8)
+    for row in filled.toLocalIterator() if bits > MAP_BITS[0] * 32 else filled.collect():
         at = (row["number"] - 1) * 4096
         whole[at : at + 4096] = row["bits"]
     return bytes(whole)
@@ -245,36 +295,35 @@ def without_repeated_bytes(docs: DataFrame, length: int = 50, id_col: str = "doc
     one of them loses at its place; rows without an id stay whole and take
     nothing from others.  Other columns are not read.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     known = texts.where("doc_id IS NOT NULL")
-    pieces = known.mapInArrow(_pieces(length), "piece long").groupBy("piece").count()
-    pieces = stored(pieces.where("count > 1"), "repeated-pieces")
-    large = pieces.where(f"count > {BUCKET_RUNS}").selectExpr("piece", f"count div {BUCKET_RUNS} + 1 AS deals")
-    repeated = spark.sparkContext.broadcast(_map_of(pieces))
+    parts = known.select("text").mapInArrow(_counted_pieces(length), "part int, pieces binary, counts binary")
+    parts = parts.repartition("part").sortWithinPartitions("part").mapInArrow(_repeated_pieces, "piece long, docs long")
+    pieces = stored(parts, "repeated-pieces")
+    count, many = pieces.agg(F.count("*"), F.count_if(F.col("docs") > BUCKET_RUNS)).first()
+    repeated = docs.sparkSession.sparkContext.broadcast(_map_of(pieces, count))
     runs = known.mapInArrow(_likely_runs(length, repeated), "piece long, doc_id long, start long, bytes binary")
-    deal = F.pmod(F.xxhash64("doc_id", "start"), F.col("deals"))
-    buckets = runs.join(large, "piece", "left").select(
-        F.when(F.col("deals").isNull(), F.col("piece")).otherwise(F.xxhash64("piece", deal)).alias("bucket"),
-        F.col("deals").isNotNull().alias("dealt"),
-        "doc_id",
-        "start",
-        "bytes",
+    large = pieces.where(f"docs > {BUCKET_RUNS}").selectExpr("piece", f"docs div {BUCKET_RUNS} + 1 AS deals")
+    deal = F.pmod(F.xxhash64("doc_id", "start"), F.coalesce("deals", F.lit(1)))
+    # A bucket's number has 32 bits: where two buckets share one, their strings still differ.
+    buckets = runs.join(F.broadcast(large) if many <= BROADCAST_BUCKETS else large, "piece", "left").select(
+        F.hash("piece", deal).alias("bucket"), F.col("deals").isNotNull().alias("dealt"), "doc_id", "start", "bytes"
+    )
+    in_order = lambda df: (
+        df.repartition("bucket")
+        .sortWithinPartitions("bucket")
+        .mapInArrow(_sorted_buckets(length), "doc_id long, start long, end long, bytes binary")
     )
-    schema = "doc_id long, start long, end long, bytes binary"
-    in_order = lambda df: df.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_sorted_buckets(length), schema)
     spans = stored(in_order(buckets), "repeated-bytes")
     # What came first in each deal of a large bucket meets again, string by string.
-    firsts = spans.where("bytes IS NOT NULL").select(
-        F.xxhash64("bytes").alias("bucket"), F.lit(False).alias("dealt"), "doc_id", "start", "bytes"
-    )
-    spans = spans.where("bytes IS NULL").unionByName(in_order(firsts)).groupBy("doc_id")
-    spans = stored(spans.agg(F.collect_list(F.struct("start", "end")).alias("spans")), "removed-bytes")
+    firsts = spans.where("bytes IS NOT NULL").select(F.hash("bytes").alias("bucket"), F.lit(False).alias("dealt"), "doc_id", "start", "bytes")
+    again = stored(in_order(firsts), "repeated-bytes")
+    spans = spans.where("bytes IS NULL").unionByName(again).select("doc_id", "start", "end")
     likely, others = split_by_keys(texts, "doc_id", spans.select("doc_id"))
     kind = "array<struct<start: bigint, end: bigint>>"
     none = F.array().cast(kind)
     cut = (
-        likely.join(spans, "doc_id", "left")
+        likely.join(spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "doc_id", "left")
         .select("doc_id", "text", F.coalesce("spans", none).alias("spans"))
         .mapInArrow(_cut, f"doc_id long, removed {kind}, kept binary")
     )
