@@ -99,7 +99,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     keyed = texts.mapInArrow(_normalised(True), "doc_id long, digest binary, print long, text string")
     groups = (
         likely_members(keyed, "print", repeats)
-        .join(repeats, "print", "left_semi")
+        .join(repeats, "print")
         .groupBy("digest", "text")
         .agg(F.max("doc_id").alias("largest"), F.count("*").alias("size"))
         .select("digest", "largest", "size")

@@ -11,7 +11,10 @@ from casewatch.llm.storage import stored
 
 #: A document's tokens: its words and one mark for its end.
 TOKENS = "coalesce(regexp_count(text, '[^ \\\\t\\\\n\\\\r]+'), 0) + 1"
-DOCS_PER_RUN = 5000
+#: Parts of a source, by the first bits of a hash, whose tokens are added up.
+RUN_BITS = 12
+#: Rows of such sums that are broadcast at most, at about 40 bytes each.
+BROADCAST_RUNS = 1_000_000
 
 
 def _exponent(shares: DataFrame, max_repeats: float, max_entropy: float) -> float:
@@ -61,7 +64,9 @@ def mix_sources(
     shown once and no document is lost.
 
     Each source's documents stand in an order of hashes and are passed through
-    again and again up to its budget.  That stream is dealt over blocks of
+    again and again up to its budget.  A document's place is known from the
+    tokens of whole parts of its source and, within its part, from its hash, so
+    rows only move when the blocks are laid out.  That stream is dealt over blocks of
     about ``block_tokens``, each with the same weights, and the blocks are
     permuted.  Returns the columns of ``docs`` and ``mix_pass`` (0 for the
     first showing), ``mix_block`` and ``mix_order`` within the block; or, if
@@ -72,19 +77,17 @@ def mix_sources(
     its end.  Documents without a source form one source.  Repeated rows count
     as often as they stand there; an empty table gives an empty result.
     """
-    total = docs.count()
-    runs = max(1, -(-total // DOCS_PER_RUN))
     keyed = docs.select(
         F.struct("*").alias("row"),
         F.coalesce(F.col("source").cast("string"), F.lit("")).alias("_source"),
         F.expr(TOKENS).cast("long").alias("_tokens"),
         F.xxhash64("doc_id", F.lit(seed)).alias("_at"),
-    ).withColumn("_run", F.pmod("_at", F.lit(runs)))
+    ).withColumn("_run", F.shiftrightunsigned("_at", 64 - RUN_BITS))
     sizes = stored(keyed.groupBy("_source", "_run").agg(F.sum("_tokens").alias("run_tokens")), "mix-runs")
-    if not total:
+    tokens, runs = sizes.agg(F.sum("run_tokens"), F.count("*")).first()
+    if not runs:
         placed = [F.lit(0).cast(kind).alias(name) for name, kind in (("mix_pass", "int"), ("mix_block", "long"), ("mix_order", "long"))]
         return docs.select("*", *([] if laid_out else placed))
-    tokens = sizes.agg(F.sum("run_tokens")).first()[0]
     sources = stored(
         sizes.groupBy("_source").agg(F.sum("run_tokens").alias("own")).withColumn("p", F.col("own") / tokens), "mix-sources"
     )
@@ -95,12 +98,12 @@ def mix_sources(
     runs_of = (
         sizes.withColumn("before", F.coalesce(F.sum("run_tokens").over(earlier), F.lit(0)))
         .join(sources, "_source")
-        .select("_source", "_run", "before", "own", F.expr(f"power({largest!r} / p, 1 - {exponent!r})").alias("shown"))
+        .select("_source", "_run", "run_tokens", "before", "own", F.expr(f"power({largest!r} / p, 1 - {exponent!r})").alias("shown"))
     )
-    within = Window.partitionBy("_source", "_run").orderBy("_at", "row.doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    place = (F.col("before") + F.sum("_tokens").over(within) - F.col("_tokens")) / F.col("own")
+    within = F.col("_at").bitwiseAND(F.lit((1 << 64 - RUN_BITS) - 1)) / F.lit(2.0 ** (64 - RUN_BITS))
+    place = (F.col("before") + within * F.col("run_tokens")) / F.col("own")
     mixed = (
-        keyed.join(runs_of, ["_source", "_run"])
+        keyed.join(F.broadcast(runs_of) if runs <= BROADCAST_RUNS else runs_of, ["_source", "_run"])
         .withColumn("_place", place)
         .withColumn("_pass", F.explode(F.expr("sequence(0, greatest(0, cast(ceil(shown - _place) as int) - 1))")))
         .withColumn("_block", F.expr(f"least(cast((_pass + _place) / shown * {blocks} as long), {blocks - 1}L)"))

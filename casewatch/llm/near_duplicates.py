@@ -276,11 +276,13 @@ def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80)
     """
     groups = stored(near_duplicates(docs, words, percent).select("doc_id", "kept"), "groups")
     repeated = groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").limit(1).count()
-    dropped = groups.where("NOT kept").select(F.col("doc_id").alias("dropped_id"))
+    # A mark instead of an anti join, which Spark would move in front of the split, to all rows.
+    dropped = groups.where("NOT kept").select(F.col("doc_id").alias("dropped_id"), F.lit(True).alias("dropped")).distinct()
     # Only rows that may have to go are shuffled for the join; the others stay where they are.
     rows = docs.select(F.col("doc_id").cast("long").alias("id"), F.struct("*").alias("row"))
-    doubtful, others = split_by_keys(rows, "id", dropped)
-    kept = doubtful.join(dropped, F.col("id") == F.col("dropped_id"), "left_anti").unionByName(others).select("row.*")
+    doubtful, others = split_by_keys(rows, "id", dropped.select("dropped_id"))
+    marked = doubtful.join(dropped, F.col("id") == F.col("dropped_id"), "left")
+    kept = marked.where("dropped IS NULL").select("row").unionByName(others.select("row")).select("row.*")
     if not repeated:
         return kept
     return kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).unionByName(kept.where("doc_id IS NULL"))

@@ -38,12 +38,13 @@ class _Packer:
         self.examples: list[tuple[int | None, bytes]] = [(None, b"")] * POOL
         self.start = np.zeros(POOL, np.int64)
         self.size = np.zeros(POOL, np.int64)
+        self.before = np.zeros(POOL, np.int64)  # tokens of the example in front of what waits here
         self.plain = np.zeros(POOL, np.int64)  # tokens at the front that bear no loss
         self.free = list(range(POOL))
 
-    def add(self, doc_id: int | None, ids: bytes, loss_tokens: int) -> None:
+    def add(self, doc_id: int | None, ids: bytes, loss_tokens: int, before: int) -> None:
         at = self.free.pop()
-        self.examples[at] = (doc_id, ids)
+        self.examples[at], self.before[at] = (doc_id, ids), before
         self.start[at], self.size[at] = 0, len(ids) // 4
         self.plain[at] = self.size[at] - loss_tokens
 
@@ -80,16 +81,31 @@ class _Packer:
         offset = 0
         for at, start, length in pieces:
             doc_id, ids = self.examples[at]
-            yield doc_id, start, length, ids[4 * start : 4 * (start + length)], int(self.size[at]), self.next_id, offset
+            before, own = int(self.before[at]), ids[4 * start : 4 * (start + length)]
+            yield doc_id, before + start, length, own, before + int(self.size[at]), self.next_id, offset
             offset += length
         self.next_id += 1
 
+    def closed(self, pieces: list[tuple]) -> Iterator[tuple]:
+        """The rows of a sequence, in several if it isn't full."""
+        full = sum(x[2] for x in pieces) == self.limits.tokens
+        return self.rows(pieces) if full else self.parts(pieces)
+
+    def whole(self, doc_id: int | None, ids: bytes) -> tuple[int, list[tuple]]:
+        """Full sequences from the front of a long example, and how many tokens they take."""
+        step, tokens = self.limits.tokens, len(ids) // 4
+        starts = range(0, tokens - step + 1, step)
+        first = self.next_id
+        self.next_id += len(starts)
+        rows = [(doc_id, at, step, ids[4 * at : 4 * (at + step)], tokens, first + i, 0) for i, at in enumerate(starts)]
+        return len(starts) * step, rows
+
     def release(self) -> None:
         self.free = np.flatnonzero(self.start == self.size).tolist()
         for at in self.free:
             self.examples[at] = (None, b"")
 
-    def last(self, pieces: list[tuple]) -> Iterator[tuple]:
+    def parts(self, pieces: list[tuple]) -> Iterator[tuple]:
         """Cuts a part-filled sequence into ones whose lengths are powers of two."""
         total = sum(x[2] for x in pieces)
         rest = pieces[::-1]
@@ -123,16 +139,21 @@ def _packing(limits: Limits):
                 loss_tokens = loss[0] if loss else None
                 if not tokens:
                     continue
-                packer.add(doc_id, ids, tokens if loss_tokens is None else min(max(loss_tokens, 0), tokens))
+                taken = 0
+                if loss_tokens is None and limits.loss_tokens >= limits.tokens:
+                    taken, rows = packer.whole(doc_id, ids)
+                    out += rows
+                if taken < tokens:
+                    loss_bearing = tokens - taken if loss_tokens is None else min(max(loss_tokens, 0), tokens)
+                    packer.add(doc_id, ids[4 * taken :], loss_bearing, taken)
                 while not packer.free:
-                    out += packer.rows(packer.sequence())
+                    out += packer.closed(packer.sequence())
                     packer.release()
                     if len(out) >= 1000:
                         yield batch_of(out)
                         out = []
         while pieces := packer.sequence():
-            full = sum(x[2] for x in pieces) == limits.tokens
-            out += packer.rows(pieces) if full or (packer.start < packer.size).any() else packer.last(pieces)
+            out += packer.closed(pieces)
             if len(out) >= 1000:
                 yield batch_of(out)
                 out = []
@@ -152,9 +173,11 @@ def pack(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
     sequence and its place there.  An example without ids gives no piece.
 
     Each task packs what it reads, so nothing is shuffled, and holds a pool of
-    examples, not its whole partition.  Examples are cut only to fill a gap
-    that none fits.  The last sequence of a task is cut into lengths that are
-    powers of two, which need no padding.
+    examples, not its whole partition.  An example that is longer than a
+    sequence first gives full ones; the rest and others are cut only to fill a
+    gap that none fits.  A sequence that can't be filled, by the limit on
+    segments or at the end of a task, is cut into lengths that are powers of
+    two, which need no padding.
     """
     loss = F.col("loss_tokens").cast("long") if "loss_tokens" in examples.columns else F.lit(None).cast("long")
     return examples.select(F.col("doc_id").cast("long"), "ids", loss.alias("loss_tokens")).mapInArrow(_packing(limits), SCHEMA)

@@ -8,9 +8,11 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ DEFINITION = "byte_bpe_50k.json"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _MAX_CACHED = 400_000
+#: The fast encoder gives up within white space of about a million characters.
+_LONG_SPACE = re.compile(r"\s{100000}")
 _ODD_SPACES = re.compile(r" (?:\s|\Z)")
 
 
@@ -33,7 +37,9 @@ class _Encoder(dict):
     and after it is encoded on its own.
     """
 
-    def __init__(self, ranks: bytes, added: dict[str, int]):
+    def __init__(self, ranks: bytes, definition: str):
+        self.definition = definition
+        added = {token["content"]: token["id"] for token in json.loads(definition)["added_tokens"]}
         self.added = {token: array("I", [id_]).tobytes() for token, id_ in added.items()}
         longest_first = sorted(map(re.escape, added), key=len, reverse=True)
         self.split = re.compile(f"({'|'.join(longest_first)})").split if added else lambda text: [text]
@@ -42,7 +48,14 @@ class _Encoder(dict):
             "bytes", pat_str=PATTERN, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={}
         )
 
+    @cached_property
+    def patient(self) -> tokenizers.Tokenizer:
+        """A slower encoder with the same vocabulary that takes any text."""
+        return tokenizers.Tokenizer.from_str(self.definition)
+
     def raw(self, text: str) -> bytes:
+        if len(text) > 100_000 and _LONG_SPACE.search(text):
+            return array("I", self.patient.encode(text, add_special_tokens=False).ids).tobytes()
         return array("I", self.bpe.encode_ordinary(text)).tobytes()
 
     def __missing__(self, word: str) -> bytes:
@@ -77,11 +90,11 @@ def encoding(tokenizer_dir: str | None = None, end_id: int = 1) -> Callable[[Ite
     with open(os.path.join(folder, VOCABULARY), "rb") as file:
         ranks = file.read()
     with open(os.path.join(folder, DEFINITION), encoding="utf-8") as file:
-        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+        definition = file.read()
     end = array("I", [end_id]).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(ranks, added)
+        encoder = _Encoder(ranks, definition)
         for batch in batches:
             for row in range(0, batch.num_rows, 500):
                 part = batch.slice(row, 500)
