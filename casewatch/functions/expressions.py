@@ -81,6 +81,18 @@ def whole_number(text: str | Column, what: str) -> Column:
     )
 
 
+def number(text: str | Column, kind: str, what: str) -> Column:
+    """Text as a number of the type ``kind``.  Blank text, ``NA`` and ``NaN``
+    are missing; any other text that is no number fails the job, and so does a
+    fraction where ``kind`` is whole."""
+    text = _col(text)
+    value = F.when(text.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"), text.try_cast("double"))
+    if kind != "double":
+        value = F.coalesce(text.try_cast(kind), F.when(value == F.floor(value), value.try_cast(kind)))
+    bad = F.raise_error(F.concat(F.lit(f"{what} is not a number: "), text)).cast(kind)
+    return F.when(~F.trim(text).isin("", "NA", "NaN"), F.coalesce(value, bad))
+
+
 def composite_key(*parts: str | Column, what: str = "key") -> Column:
     """Zero-padded code parts concatenated and read as one integer, so that
     ``'01'`` and ``'0000040'`` give ``10000040``."""

@@ -288,6 +288,11 @@ def us_reports(spark: SparkSession, reports: DataFrame, census: DataFrame, run:
             runner.run(names[key], step)
 
 
+def tagged_rows(spark: SparkSession, runner: ReportRunner) -> DataFrame:
+    """The rows of all reports that a runner ran, tagged by ``level``."""
+    return _drop_slot(_union(runner.results, spark))
+
+
 def _drop_slot(df: DataFrame, level_name: str = "level") -> DataFrame:
     return df.select(F.col("report").alias(level_name), "location", "date", "incidence")
 
@@ -298,11 +303,15 @@ def us_incidence_job(
     """State and county reports from one scan of the daily files and the
     census; every daily file of the run must exist.  Tagged ``state`` and
     ``county``."""
+    reports = read_table(spark, tables_dir, "county_reports")
+    return us_incidence(spark, reports, read_table(spark, tables_dir, "county_population"), as_of, out)
+
+
+def us_incidence(spark: SparkSession, reports: DataFrame, census: DataFrame, as_of: dt.datetime, out: str | None = None) -> DataFrame:
+    """The US job on any source of report lines and census rows."""
     out = out or default_output(spark)
     run = new_version(out, as_of)
     runner = ReportRunner()
-    reports = read_table(spark, tables_dir, "county_reports")
-    census = read_table(spark, tables_dir, "county_population")
     us_reports(spark, reports, census, f"{run}/us", as_of, runner, {"state": "state", "county": "county"})
     raise_failures(runner)
     write_status(spark, f"{run}/us", runner.status)

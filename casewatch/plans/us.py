@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from casewatch.functions.dates import first_kept_date, report_file_dates
 from casewatch.functions.expressions import per_capita_rate
+from casewatch.operators.checks import FeedError
 from casewatch.operators.panel import (
     latest_record,
     previous_row_change,
@@ -38,6 +39,7 @@ from casewatch.operators.panel import (
 )
 from casewatch.sources.census import keyed_census
 from casewatch.sources.county_reports import require_daily_files, us_lines, with_report_date
+from casewatch.sources.file_versions import of_versions
 
 # State and county reports keep dates after as_of minus this many days.
 RETENTION_DAYS = 369
@@ -93,12 +95,12 @@ def collapsed_lines(lines: DataFrame, dated: bool = False) -> DataFrame:
     return with_filled_codes(_collapsed(lines, dated))
 
 
-def _collapsed(lines: DataFrame, dated: bool = False) -> DataFrame:
+def _collapsed(lines: DataFrame, dated: bool = False, keys: Sequence[str] = ()) -> DataFrame:
     file_col = "report_date" if "report_date" in lines.columns else "source_file"
     lines = lines.where(F.col("combined_key").isNotNull())
     unassigned = F.coalesce(F.col("admin2") == F.lit(UNASSIGNED), F.lit(False))
     collapsed = lines.groupBy(
-        "combined_key", file_col, "fips", "province_state", unassigned.alias("unassigned")
+        *keys, "combined_key", file_col, "fips", "province_state", unassigned.alias("unassigned")
     ).agg(F.sum("confirmed").alias("confirmed"), F.count(F.lit(1)).alias("lines"))
     if file_col == "source_file":
         collapsed = with_report_date(collapsed)
@@ -339,12 +341,53 @@ def state_incidence_backfill(
 ) -> DataFrame:
     """The state report of every run date in a range, each as that day's
     run would have computed it, in one plan keyed by ``as_of_date``."""
+    return _state_runs(backfill_lines(reports, first_run, last_run, run_time), census, dt.datetime.combine(first_run, run_time))
+
+
+def _state_runs(lines: DataFrame, census: DataFrame, sample: dt.datetime) -> DataFrame:
+    """The state report of each ``as_of_date`` that collapsed lines are assigned to; ``sample`` is the time of one run."""
     keys = ["as_of_date"]
-    lines = backfill_lines(reports, first_run, last_run, run_time)
     joined = joined_lines(with_filled_codes(lines, keys), census)
     totals = state_daily_totals(joined, keys).withColumnRenamed("confirmed", "cases")
     detail = incidence_detail(totals, "state", keys)
-    sample = dt.datetime.combine(first_run, run_time)
     keep_back = (sample.date() - _first(sample)).days
     kept = detail.where(F.col("date") >= F.date_sub("as_of_date", keep_back))
     return kept.select("as_of_date", F.col("state").alias("location"), "date", "incidence")
+
+
+def state_incidence_revisions(lines: DataFrame, versions: DataFrame, census: DataFrame, runs: Sequence[dt.datetime]) -> DataFrame:
+    """State values that changed from one run to the next.
+
+    ``runs`` are the times of daily runs, in order.  ``lines`` holds the US
+    lines of all file versions and ``versions`` the one of each file that
+    counts for a run's ``as_of_date``.  All runs are computed in one plan:
+    lines are collapsed per version and only then repeated for the runs that
+    see it.  A row that only one of two runs has is no revision.  A run without
+    one of its daily files fails the job.
+    """
+    first_back, last_back = ((runs[0].date() - day).days for day in report_file_dates(runs[0]))
+    seen = with_report_date(versions).where(F.date_diff("as_of_date", "report_date").between(last_back, first_back))
+    found = {r["as_of_date"]: r["count"] for r in seen.groupBy("as_of_date").count().collect()}
+    for run in runs:
+        if missing := first_back - last_back + 1 - found.get(run.date(), 0):
+            raise FeedError(f"{missing} daily report files missing for the run of {run.date()}")
+    collapsed = _collapsed(lines, dated=True, keys=["published", "delivery"])
+    values = _state_runs(of_versions(collapsed, seen, "report_date"), census, runs[0])
+    previous = values.select(F.date_add("as_of_date", 1).alias("as_of_date"), "location", "date", F.col("incidence").alias("old_incidence"))
+    both = values.withColumnRenamed("incidence", "new_incidence").join(previous, ["as_of_date", "location", "date"])
+    changed = both.where(~F.col("old_incidence").eqNullSafe(F.col("new_incidence")))
+    return changed.select("as_of_date", "location", "date", "old_incidence", "new_incidence")
+
+
+def county_top_incidence(reports: DataFrame, census: DataFrame, as_of: dt.datetime, count: int = 10) -> DataFrame:
+    """Per state, the counties with the highest latest incidence, from position 1.
+
+    A county belongs to the first of the states that its lines in the run's
+    files name.  Counties without a value or a state are left out; ties go by name.
+    """
+    latest = county_latest_incidence(reports, census, as_of).where("incidence IS NOT NULL")
+    lines = us_lines(reports, *report_file_dates(as_of), stamp=False).where("province_state IS NOT NULL")
+    states = lines.groupBy(F.col("combined_key").alias("location")).agg(F.min("province_state").alias("state"))
+    best = Window.partitionBy("state").orderBy(F.desc("incidence"), "location")
+    ranked = latest.join(states, "location").withColumn("position", F.row_number().over(best))
+    return ranked.where(F.col("position") <= count).select("state", "position", "location", "date", "incidence")

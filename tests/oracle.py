@@ -33,7 +33,7 @@ def _norm(v):
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for name in FEEDS:
+    for name in (*FEEDS, "republished_reports"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(tables_dir, name)}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]

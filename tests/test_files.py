@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import types as T
 
-from casewatch.sources.files import scan_csv, scan_daily_files, scan_json_rows
+from casewatch.sources.files import scan_csv, scan_daily_files, scan_json_rows, scan_wide_csv
 from casewatch.sources.reports import publish_wide_csv, read_wide_report
 
 # Made-up place names for the test, chosen for awkward characters.
@@ -124,3 +124,33 @@ def test_wide_csv_rejects_label_outside_columns(spark, scratch):
     report = spark.createDataFrame([("a", d, 1.0), ("z", d, 2.0)], "location string, date date, incidence double")
     with pytest.raises(Exception):
         publish_wide_csv(report, os.path.join(scratch, "outside"), labels=["a", "b"])
+
+
+def test_daily_records_keep_their_text_and_span_lines(spark, scratch):
+    """Made-up lines: line breaks within names, outer spaces, empty and missing names, a heading's text as a name."""
+    a, b = (os.path.join(scratch, name) for name in ("01-02-2021.csv", "01-03-2021.csv"))
+    _write(a, 'FIPS,Admin2,Confirmed\n1,"Two\nlines",10\nNA,"  out ",3\n,"",\n4,,5.0\n')
+    _write(b, '﻿Confirmed,More,Admin2,FIPS\n7,"x,y",Admin2,2\n')
+    columns = {"FIPS": T.DoubleType(), "Admin2": T.StringType(), "Confirmed": T.LongType()}
+    found = {tuple(r)[1:] for r in scan_daily_files(spark, [a, b], columns, "Admin2").collect()}
+    assert found == {(1.0, "Two\nlines", 10), (None, "  out ", 3), (None, "", None), (4.0, None, 5), (2.0, "Admin2", 7)}
+
+
+@pytest.mark.parametrize("cell", ["oops", "1.5", "1d", "--"])
+def test_text_that_is_no_number_fails(spark, scratch, cell):
+    path = os.path.join(scratch, "01-02-2021.csv")
+    _write(path, f"FIPS,Confirmed\n1,{cell}\n")
+    with pytest.raises(Exception, match="Confirmed is not a number"):
+        scan_daily_files(spark, [path], {"FIPS": T.DoubleType(), "Confirmed": T.LongType()}, "FIPS").collect()
+
+
+def test_wide_csv_keeps_headers_that_differ_in_case(spark, scratch):
+    path = os.path.join(scratch, "wide é %20.csv")
+    _write(path, 'date,"St. Ville, Nord",aBc,ABC\n2021-01-01,1.5,NaN,\n2021-01-02,2,3,4\n')
+    found = {tuple(r) for r in scan_wide_csv(spark, path, "date", "place", "rate", "rate").collect()}
+    first, second = "2021-01-01", "2021-01-02"
+    assert found == {(first, "St. Ville, Nord", 1.5), (first, "aBc", None), (first, "ABC", None)} | {
+        (second, "St. Ville, Nord", 2.0),
+        (second, "aBc", 3.0),
+        (second, "ABC", 4.0),
+    }
