@@ -258,6 +258,10 @@ def us_county_panel_ordered(spark: SparkSession, tables_dir: str, as_of: dt.date
     return out.select("position", "combined_key", "date", "confirmed", "population")
 
 
+def us_county_stretched_windows(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    return us.county_stretched_windows(*_us(spark, tables_dir), as_of)
+
+
 def us_cumulative_decreases(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     return us.cumulative_decreases(*_us(spark, tables_dir), as_of)
 

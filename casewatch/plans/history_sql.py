@@ -61,3 +61,20 @@ SELECT CAST(strptime(substr(source_file, 1, 10), '%m-%d-%Y') AS DATE) AS report_
     province_state, combined_key, confirmed, last_update
 FROM ranked WHERE place = 1 AND country_region = 'US'
 """
+
+INCIDENCE_ALARM_JOB = f"""
+WITH panel AS MATERIALIZED ({COMMON_INCIDENCE_PANEL}),
+known AS (SELECT * FROM panel WHERE incidence IS NOT NULL AND NOT isnan(incidence)),
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY level, location ORDER BY date) AS rn,
+        max(date) OVER (PARTITION BY level, location) AS last_date
+    FROM known
+),
+high AS (
+    SELECT *, rn - row_number() OVER (PARTITION BY level, location ORDER BY date) AS spell
+    FROM numbered WHERE incidence >= 2
+)
+SELECT level, location, min(date) AS start_date, max(date) AS end_date, count(*) AS dates, max(incidence) AS peak,
+    arg_max(date, (incidence, -epoch(date))) AS peak_date, max(date) = any_value(last_date) AS ongoing
+FROM high GROUP BY level, location, spell
+"""

@@ -391,3 +391,17 @@ def county_top_incidence(reports: DataFrame, census: DataFrame, as_of: dt.dateti
     best = Window.partitionBy("state").orderBy(F.desc("incidence"), "location")
     ranked = latest.join(states, "location").withColumn("position", F.row_number().over(best))
     return ranked.where(F.col("position") <= count).select("state", "position", "location", "date", "incidence")
+
+
+def county_stretched_windows(reports: DataFrame, census: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Published county values that compare dates more than two weeks apart.
+
+    The change covers 14 rows of a county, so days without a row stretch it.
+    ``days`` counts both the first date and the last one.
+    """
+    panel = county_panel_for_run(reports, census, as_of).withColumnRenamed("confirmed", "cases")
+    first = F.lag("date", 13).over(Window.partitionBy("combined_key").orderBy("date"))
+    detail = trailing_days(incidence_detail(panel.withColumn("first_date", first), "combined_key"), _first(as_of))
+    spans = detail.withColumn("days", F.date_diff("date", "first_date") + 1)
+    found = spans.where("incidence IS NOT NULL AND days > 14")
+    return found.select(F.col("combined_key").alias("location"), "date", "first_date", "days", "incidence")

@@ -197,3 +197,14 @@ WITH {_LINES}
 SELECT report_date, count(DISTINCT combined_key) AS keys, count(*) AS rows
 FROM us_lines GROUP BY report_date
 """
+
+US_COUNTY_STRETCHED_WINDOWS = f"""
+WITH numbered AS (
+    SELECT combined_key, date, row_number() OVER (PARTITION BY combined_key ORDER BY date) AS rn FROM ({US_COUNTY_DAILY_PANEL})
+)
+SELECT r.location, r.date, p.date AS first_date, CAST(r.date - p.date + 1 AS INTEGER) AS days, r.incidence
+FROM ({US_COUNTY_INCIDENCE}) r
+JOIN numbered n ON n.combined_key = r.location AND n.date = r.date
+JOIN numbered p ON p.combined_key = n.combined_key AND p.rn = n.rn - 13
+WHERE r.incidence IS NOT NULL AND r.date - p.date + 1 > 14
+"""

@@ -24,7 +24,13 @@ from casewatch.operators.checks import FeedError
 DATED_FILE = r"([0-9]{2}-[0-9]{2}-[0-9]{4})\.csv(?:/[^/]*)?$"
 
 
-def _typed(text: Column, kind: T.DataType, name: str) -> Column:
+#: What stands for a quoted empty cell while Spark reads it; it would be NULL otherwise.
+QUOTED_EMPTY = "\x01"
+
+
+def typed_cell(text: Column, kind: T.DataType, name: str) -> Column:
+    """A cell read as text, in its column's type; text that is no number fails where one belongs."""
+    text = F.when(text == QUOTED_EMPTY, "").otherwise(text)
     if isinstance(kind, T.NumericType):
         return number(text, kind.simpleString(), name)
     return text if isinstance(kind, T.StringType) else text.cast(kind)
@@ -49,9 +55,8 @@ def text_records(spark: SparkSession, files: Sequence[str], width: int) -> DataF
     """
     schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
     reader = spark.read.schema(schema).option("header", True).option("escape", '"').option("multiLine", True)
-    # Spark takes a quoted empty cell for NULL, unless it is given a value of its own.
-    records = reader.option("emptyValue", "\x01").csv(list(files))
-    return records.selectExpr(*(f"if(_c{i} = '\x01', '', _c{i}) AS _c{i}" for i in range(width)))
+    records = reader.option("emptyValue", QUOTED_EMPTY).csv(list(files))
+    return records.selectExpr(*(f"if(_c{i} = '{QUOTED_EMPTY}', '', _c{i}) AS _c{i}" for i in range(width)))
 
 
 def scan_csv(spark: SparkSession, path: str | Sequence[str], schema: T.StructType | None = None) -> DataFrame:
@@ -77,7 +82,7 @@ def _by_header(
     for names, files in layouts.items():
         if missing := [c for c in columns if c not in names]:
             raise FeedError(f"column {missing[0]} missing in {files[0]}")
-        cells = [_typed(F.col(f"_c{names.index(c)}"), kind, c).alias(c) for c, kind in columns.items()]
+        cells = [typed_cell(F.col(f"_c{names.index(c)}"), kind, c).alias(c) for c, kind in columns.items()]
         part = text_records(spark, files, len(names)).select(*more, *cells)
         out = part if out is None else out.union(part)
     if out is None:

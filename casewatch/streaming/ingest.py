@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from casewatch.sources.files import QUOTED_EMPTY, typed_cell
+
 # Columns of a daily report file as delivered (source_file is the name).
 REPORT_FILE_SCHEMA = T.StructType(
     [
@@ -52,9 +54,15 @@ def file_report_date(path: Column) -> Column:
 
 def read_report_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
     """US lines of the files arriving in ``landing_dir``, stamped with
-    ``report_date``; lines of files not named by a date are dropped."""
+    ``report_date``; lines of files not named by a date are dropped.
+
+    Names keep their exact text.  A number column with other text than a
+    number, a blank, ``NA`` or ``NaN`` fails the batch.
+    """
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in REPORT_FILE_SCHEMA.fields])
     raw = (
-        spark.readStream.schema(REPORT_FILE_SCHEMA)
+        spark.readStream.schema(text)
+        .option("emptyValue", QUOTED_EMPTY)
         .option("header", True)
         .option("escape", '"')
         .option("multiLine", True)
@@ -63,7 +71,8 @@ def read_report_stream(spark: SparkSession, landing_dir: str, files_per_batch: i
         .option("recursiveFileLookup", True)
         .csv(landing_dir)
     )
-    stamped = raw.withColumn("report_date", file_report_date(F.col("_metadata.file_path")))
+    cells = {f.name: typed_cell(F.col(f.name), f.dataType, f.name) for f in REPORT_FILE_SCHEMA.fields}
+    stamped = raw.select(file_report_date(F.col("_metadata.file_path")).alias("report_date"), *(c.alias(n) for n, c in cells.items()))
     return stamped.where(F.col("report_date").isNotNull() & (F.col("country_region") == F.lit("US")))
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from casewatch.operators.checks import FeedError
-from casewatch.plans import history, history_sql, us
+from casewatch.plans import alarms, history, history_sql, us
 from casewatch.sources.file_versions import add_versions, lines_as_of
 from casewatch.sources.tables import read_table
 from oracle import diff
@@ -20,6 +20,22 @@ def test_matches_sql(spark, sf001, name):
     assert diff(getattr(history, name)(spark, sf001), sf001, getattr(history_sql, name.upper())) is None
 
 
+def test_alarm_spells_match_sql(spark, sf001):
+    assert diff(alarms.incidence_alarm_job(spark, sf001), sf001, history_sql.INCIDENCE_ALARM_JOB) is None
+
+
+def test_alarm_spells_of_few_values(spark):
+    """Invented values: a gap within a spell, a tie for the peak, a spell that ends, and one that goes on."""
+    day = lambda n: dt.date(2022, 1, n)
+    values = {1: 2.0, 2: None, 4: 3.0, 5: 3.0, 6: 1.9, 7: float("nan"), 8: 2.5, 9: None}
+    rows = [("a", "X", day(n), value) for n, value in values.items()] + [("b", "X", day(1), 1.0)]
+    found = alarms.alarm_spells(spark.createDataFrame(rows, "level string, location string, date date, incidence double"))
+    assert {tuple(r) for r in found.collect()} == {
+        ("a", "X", day(1), day(5), 3, 3.0, day(4), False),
+        ("a", "X", day(8), day(8), 1, 2.5, day(8), True),
+    }
+
+
 def test_corrected_files_of_the_odd_tables_match_sql(spark, odd):
     assert diff(history.us_republished_files_merge(spark, odd), odd, history_sql.US_REPUBLISHED_FILES_MERGE) is None
 
