@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import textwrap
 from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame
@@ -108,16 +110,43 @@ SPELLINGS = {
     " v4": " 4",
     " and or ": " and ",
 }
-COPYRIGHT_LINE = r"(?m)^[ \t]*(?:[Cc]opyright\b|COPYRIGHT\b|\([Cc]\)|©)[^\n]*$"
+#: A notice has a sign or a year behind the word; a sentence may have the word alone at the beginning of a line.
+COPYRIGHT_LINE = (
+    r"(?mi)^[ \t]*(?:copyright[ \t]*(?:\(c\)|©|[<\[{]?(?:year|yyyy|[12][0-9]{3}\b))|\(c\)[ \t]*(?:copyright|[<\[{]?(?:year|yyyy|[12][0-9]{3}\b))|©)[^\n]*$"
+)
 
 
-def canonical_lines(text: Column) -> Column:
-    """A text's lines in lower case, without copyright lines and punctuation, in one spelling."""
-    text = F.regexp_replace(F.regexp_replace(text, COPYRIGHT_LINE, ""), r"[^\p{L}\p{N}\n]+", " ")
-    text = F.lower(text)
+def _in_one_spelling(text: Column, kept: str) -> Column:
+    text = F.lower(F.regexp_replace(F.regexp_replace(text, COPYRIGHT_LINE, ""), rf"[^\p{{L}}\p{{N}}{kept}]+", " "))
     for spelling, common in SPELLINGS.items():
         text = F.replace(text, F.lit(spelling), F.lit(common))
-    return F.filter(F.transform(F.split(text, "\n"), lambda line: F.trim(line)), lambda line: line != "")
+    return text
+
+
+def canonical_text(text: Column) -> Column:
+    """A text in lower case, without copyright lines, punctuation and line breaks, in one spelling."""
+    return F.trim(_in_one_spelling(text, ""))
+
+
+def canonical_lines(text: Column) -> Column:
+    """The same for each line of a text on its own."""
+    lines = F.split(_in_one_spelling(text, "\n"), "\n")
+    return F.filter(F.transform(lines, lambda line: F.trim(line)), lambda line: line != "")
+
+
+def wrappings(text: str) -> set[str]:
+    """A licence's words for every width of its lines.
+
+    What stands beside a copyright notice in one line is left out with it, and
+    that depends on where the paragraph is wrapped.
+    """
+    found = {text}
+    parts = re.split(r"\n[ \t]*\n", text)
+    if re.search(COPYRIGHT_LINE, text):
+        for width in (*range(50, 121), len(text) + 1):
+            lines = (textwrap.fill(" ".join(x.split()), width) if re.search(COPYRIGHT_LINE, x) else x for x in parts)
+            found.add(" ".join(re.sub(COPYRIGHT_LINE, "", "\n".join(lines)).split()))
+    return found
 
 
 def key(canonical: Column) -> Column:
@@ -127,9 +156,9 @@ def key(canonical: Column) -> Column:
 
 def licence_digests(spark, known: dict[str, list[str]] = KNOWN) -> DataFrame:
     """The catalogue as ``(licence, key)``."""
-    rows = [(licence, text) for licence, texts in known.items() for text in texts]
+    rows = [(licence, words) for licence, texts in known.items() for text in texts for words in sorted(wrappings(text))]
     found = spark.createDataFrame(rows, "licence string, text string")
-    return found.select("licence", key(F.array_join(canonical_lines(F.col("text")), " ")).alias("key")).dropDuplicates(["key"])
+    return found.select("licence", key(canonical_text(F.col("text"))).alias("key")).dropDuplicates(["key"])
 
 
 def scan(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -155,7 +184,7 @@ def scan(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: st
         .agg(F.array_sort(F.collect_set("licence")).alias("notices"))
     )
     return (
-        texts.select("doc_id", F.array_join(canonical_lines(F.col("text")), " ").alias("canonical"))
+        texts.select("doc_id", canonical_text(F.col("text")).alias("canonical"))
         .select("doc_id", F.sha2("canonical", 256).alias("digest"), key(F.col("canonical")).alias("key"))
         .join(known, "key", "left")
         .join(notices, "doc_id", "left")
