@@ -503,41 +503,31 @@ def wide_report_publish(spark: SparkSession, tables_dir: str, as_of: dt.datetime
 # Municipal panel upserts ----------------------------------------------------
 
 
-def merge_snapshot_into_panel(spark: SparkSession, feed: DataFrame, panel_dir: str, snapshot: str) -> DataFrame:
-    """Upsert one snapshot into the panel stored below ``panel_dir``.
+def merge_new_snapshots(feed: DataFrame, panel_dir: str) -> DataFrame:
+    """Brings the panel stored below ``panel_dir`` up to date with all snapshots in ``feed``, and returns it.
 
-    Versions are folders ``version=v<snapshot>``; applying snapshot S reads
-    the newest version older than S and writes version S, so applying S
-    again rewrites the same rows.  Snapshots are applied in ascending order.
+    The snapshots not applied before are merged in one pass, in whatever order
+    they arrive, into a new version of the panel.  Only then are they recorded
+    in ``_applied``: a run that stops midway changes nothing, and one without new
+    snapshots writes nothing.
     """
-    versions = panel_versions(spark, panel_dir)
-    base_key = max((v for v in versions if v < snapshot), default=None)
-    base = spark.read.parquet(f"{panel_dir}/version=v{base_key}") if base_key else None
-    rows = feed.where(F.col("snapshot") == F.lit(snapshot))
-    merged = mexico.merge_snapshots(base, rows)
-    return store(merged, f"{panel_dir}/version=v{snapshot}")
-
-
-def panel_versions(spark: SparkSession, panel_dir: str) -> list[str]:
-    """Snapshots with a committed panel version (found by partition
-    discovery; uncommitted writes stay hidden in ``_temporary``)."""
+    spark = feed.sparkSession
     try:
-        found = spark.read.parquet(panel_dir).select("version").distinct().collect()
+        # One snapshot a day at most.
+        applied = {r["snapshot"]: r["version"] for r in spark.read.parquet(f"{panel_dir}/_applied").collect()}
     except AnalysisException:
-        return []
-    return sorted(r[0][1:] for r in found)
+        applied = {}
+    panel = spark.read.parquet(f"{panel_dir}/{max(applied.values())}") if applied else None
+    new = sorted({r[0] for r in feed.select("snapshot").distinct().collect()} - set(applied))
+    if not new:
+        return mexico.merge_snapshots(None, feed.limit(0)) if panel is None else panel
+    version = f"{len(applied):06d}-{uuid.uuid4().hex[:12]}"
+    merged = store(mexico.merge_snapshots(panel, feed.where(F.col("snapshot").isin(new))), f"{panel_dir}/{version}")
+    record = spark.createDataFrame([(snapshot, version) for snapshot in new], "snapshot string, version string")
+    record.coalesce(1).write.mode("append").parquet(f"{panel_dir}/_applied")
+    return merged
 
 
 def mx_snapshot_panel_merge(spark: SparkSession, tables_dir: str, panel_dir: str | None = None) -> DataFrame:
-    """Apply every snapshot of the municipal feed, in ascending order, to a
-    long daily panel and return the final panel."""
-    feed = read_table(spark, tables_dir, "municipal_daily")
-    panel_dir = panel_dir or fresh_dir(spark, "mx-panel")
-    # One snapshot per day at most: a short list, applied in order.
-    snapshots = sorted(r[0] for r in feed.select("snapshot").distinct().collect())
-    panel = None
-    for snapshot in snapshots:
-        panel = merge_snapshot_into_panel(spark, feed, panel_dir, snapshot)
-    if panel is None:
-        return mexico.merge_snapshots(None, feed.limit(0))
-    return panel
+    """The long daily panel after all snapshots of the municipal feed, later ones replacing earlier values."""
+    return merge_new_snapshots(read_table(spark, tables_dir, "municipal_daily"), panel_dir or fresh_dir(spark, "mx-panel"))

@@ -92,10 +92,11 @@ def collapsed_lines(lines: DataFrame, dated: bool = False) -> DataFrame:
     that screen would otherwise be pushed below the collapse and parse a
     date on every line.
     """
-    return with_filled_codes(_collapsed(lines, dated))
+    return with_filled_codes(unrepaired_lines(lines, dated))
 
 
-def _collapsed(lines: DataFrame, dated: bool = False, keys: Sequence[str] = ()) -> DataFrame:
+def unrepaired_lines(lines: DataFrame, dated: bool = False, keys: Sequence[str] = ()) -> DataFrame:
+    """``collapsed_lines`` before codes are repaired, which takes the lines of all files."""
     file_col = "report_date" if "report_date" in lines.columns else "source_file"
     lines = lines.where(F.col("combined_key").isNotNull())
     unassigned = F.coalesce(F.col("admin2") == F.lit(UNASSIGNED), F.lit(False))
@@ -328,7 +329,7 @@ def backfill_lines(reports: DataFrame, first_run: dt.date, last_run: dt.date, ru
     lo, _ = report_file_dates(first_as_of)
     _, hi = report_file_dates(last_as_of)
     require_daily_files(reports, lo, hi)
-    lines = _collapsed(us_lines(reports, lo, hi, stamp=False), dated=True)
+    lines = unrepaired_lines(us_lines(reports, lo, hi, stamp=False), dated=True)
     back_first = (first_as_of.date() - report_file_dates(first_as_of)[0]).days
     back_last = (first_as_of.date() - report_file_dates(first_as_of)[1]).days
     start = F.greatest(F.lit(first_run), F.date_add("report_date", back_last))
@@ -371,7 +372,7 @@ def state_incidence_revisions(lines: DataFrame, versions: DataFrame, census: Dat
     for run in runs:
         if missing := first_back - last_back + 1 - found.get(run.date(), 0):
             raise FeedError(f"{missing} daily report files missing for the run of {run.date()}")
-    collapsed = _collapsed(lines, dated=True, keys=["published", "delivery"])
+    collapsed = unrepaired_lines(lines, dated=True, keys=["published", "delivery"])
     values = _state_runs(of_versions(collapsed, seen, "report_date"), census, runs[0])
     previous = values.select(F.date_add("as_of_date", 1).alias("as_of_date"), "location", "date", F.col("incidence").alias("old_incidence"))
     both = values.withColumnRenamed("incidence", "new_incidence").join(previous, ["as_of_date", "location", "date"])

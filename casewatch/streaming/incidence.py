@@ -2,12 +2,13 @@
 
 Each micro-batch:
 
-1. stores its lines as ``lines/batch=<id>`` (rewritten whole if the batch is
-   replayed after a restart, so a replay never doubles lines);
+1. stores its lines, collapsed per key, date and code, as ``lines/batch=<id>``
+   (rewritten whole if the batch is replayed after a restart, so a replay never
+   doubles lines);
 2. finds the locations the batch touches: the combined keys it holds (whose
    code repair may change) and, for states, every state holding lines of
    those keys;
-3. recomputes the whole series of those locations from all stored lines
+3. recomputes the whole series of those locations from the collapsed lines
    with the batch report logic, so a late file also updates the 13 rows
    after its date;
 4. replaces only the hash buckets of those locations in the report table
@@ -57,7 +58,7 @@ def _placeholders(buckets: DataFrame) -> DataFrame:
 def _county_update(all_lines: DataFrame, touched_keys: DataFrame, census: DataFrame, as_of: dt.datetime) -> DataFrame:
     buckets = touched_keys.select(bucket_of("combined_key").alias("bucket")).distinct()
     lines = all_lines.withColumn("bucket", bucket_of("combined_key")).join(F.broadcast(buckets), "bucket", "left_semi")
-    panel = us.county_daily_panel(us.joined_lines(us.collapsed_lines(lines.drop("bucket")), census))
+    panel = us.county_daily_panel(us.joined_lines(us.with_filled_codes(lines.drop("bucket")), census))
     detail = us.incidence_detail(panel.withColumnRenamed("confirmed", "cases"), "combined_key")
     first = first_kept_date(as_of, us.RETENTION_DAYS, inclusive=False)
     report = trailing_days(detail, first).select(
@@ -76,7 +77,7 @@ def _state_update(all_lines: DataFrame, touched_keys: DataFrame, census: DataFra
     )
     keys = state_lines.select("combined_key").distinct()
     lines = all_lines.join(keys, "combined_key", "left_semi")
-    totals = us.state_daily_totals(us.joined_lines(us.collapsed_lines(lines), census))
+    totals = us.state_daily_totals(us.joined_lines(us.with_filled_codes(lines), census))
     totals = totals.withColumn("bucket", bucket_of("state")).join(F.broadcast(buckets), "bucket", "left_semi")
     detail = us.incidence_detail(totals.withColumnRenamed("confirmed", "cases"), "state")
     first = first_kept_date(as_of, us.RETENTION_DAYS, inclusive=False)
@@ -99,12 +100,12 @@ def update_report(
     first, last = report_file_dates(as_of)
     kept = batch.where(F.col("report_date").between(F.lit(first), F.lit(last))).select(*LINE_COLUMNS)
     batch_path = f"{state_dir}/lines/batch={batch_id}"
-    kept.write.mode("overwrite").parquet(batch_path)
+    us.unrepaired_lines(kept).write.mode("overwrite").parquet(batch_path)
     new_lines = spark.read.parquet(batch_path)
-    touched_keys = new_lines.where(F.col("combined_key").isNotNull()).select("combined_key").distinct()
+    touched_keys = new_lines.select("combined_key").distinct()
     if not touched_keys.limit(1).collect():
         return
-    all_lines = spark.read.parquet(f"{state_dir}/lines").select(*LINE_COLUMNS)
+    all_lines = spark.read.parquet(f"{state_dir}/lines").drop("batch")
     if level == "county":
         rows = _county_update(all_lines, touched_keys, census, as_of)
     else:

@@ -107,3 +107,12 @@ def test_panel_merge_reapplying_a_snapshot_changes_nothing(spark, sf0001, scratc
     first = _rows(jobs.mx_snapshot_panel_merge(spark, sf0001, panel_dir=scratch))
     again = _rows(jobs.mx_snapshot_panel_merge(spark, sf0001, panel_dir=scratch))
     assert first == again
+
+
+def test_panel_merge_takes_late_snapshots_in_one_version(spark, sf0001, scratch):
+    feed = read_table(spark, sf0001, "municipal_daily")
+    newest = feed.agg(F.max("snapshot")).first()[0]
+    jobs.merge_new_snapshots(feed.where(F.col("snapshot") == newest), scratch)
+    late = _rows(jobs.merge_new_snapshots(feed, scratch))
+    assert late == _rows(jobs.mx_snapshot_panel_merge(spark, sf0001, panel_dir=f"{scratch}/at-once"))
+    assert spark.read.parquet(f"{scratch}/_applied").select("version").distinct().count() == 2
