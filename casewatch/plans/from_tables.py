@@ -12,8 +12,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casewatch.config import DEFAULT_AS_OF
-from casewatch.plans import canada, common, mexico, us, world
+from casewatch.config import DEFAULT_AS_OF, fresh_dir
+from casewatch.plans import canada, common, jobs, mexico, us, world
 from casewatch.sources.census import keyed_census
 from casewatch.sources.county_reports import daily_file_counts
 from casewatch.functions.dates import report_file_dates
@@ -24,6 +24,11 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
+def _lookback(report: DataFrame) -> DataFrame:
+    """The look-back table of a report, stored first as both its dates and its values are read."""
+    return world.country_lookback(jobs.store(report, fresh_dir(report.sparkSession, "report")))
+
+
 # National feed --------------------------------------------------------------
 
 
@@ -44,7 +49,7 @@ def world_history(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEF
 
 
 def country_lookback(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    return world.country_lookback(country_incidence(spark, tables_dir, as_of))
+    return _lookback(country_incidence(spark, tables_dir, as_of))
 
 
 def lookback_anchor_dates(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -79,7 +84,7 @@ def ca_province_incidence(spark: SparkSession, tables_dir: str, as_of: dt.dateti
 def ca_province_lookback(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Each province's incidence at the nine look-back dates of the national
     table, chosen on the provincial report's own dates."""
-    return world.country_lookback(canada.province_incidence(_t(spark, tables_dir, "province_rates"), as_of))
+    return _lookback(canada.province_incidence(_t(spark, tables_dir, "province_rates"), as_of))
 
 
 def ca_province_rates_long(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,7 +139,7 @@ def mx_state_incidence(spark: SparkSession, tables_dir: str, as_of: dt.datetime
 def mx_state_lookback(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Each Mexican state's incidence at the nine look-back dates of the
     national table, chosen on the state report's own dates."""
-    return world.country_lookback(mexico.state_incidence(*_mx(spark, tables_dir), as_of))
+    return _lookback(mexico.state_incidence(*_mx(spark, tables_dir), as_of))
 
 
 def mx_state_incidence_detail(
@@ -215,7 +220,7 @@ def us_state_incidence_backfill(
 
 def us_state_lookback(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     report = us.state_incidence(*_us(spark, tables_dir), as_of)
-    return world.country_lookback(report)
+    return _lookback(report)
 
 
 def us_county_incidence(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casewatch.functions.dates import first_kept_date, snapshot_key
-from casewatch.functions.expressions import location_label, parent_code, per_capita_rate
+from casewatch.functions.expressions import location_label, parent_code, per_capita_rate, quoted_name
 from casewatch.operators.checks import FeedError, require_no_rows, require_rows
 from casewatch.operators.joins import lookup_region
 from casewatch.operators.reshape import unpivot_panel
@@ -217,20 +217,24 @@ def all_snapshots_long(feed: DataFrame) -> DataFrame:
 def snapshot_revisions(feed: DataFrame) -> DataFrame:
     """Day values that changed from one snapshot to the next (by snapshot
     text), for codes in both and days the earlier one covers; a NULL against
-    a value counts as a change.  Tagged with the later snapshot."""
+    a value counts as a change.  Tagged with the later snapshot.
+
+    Snapshots meet as whole rows, and only the changed days become rows.
+    """
     snaps = feed.select("snapshot").distinct()
     pairs = snaps.select(
-        F.col("snapshot").alias("_old"),
-        F.lead("snapshot").over(Window.orderBy("snapshot")).alias("_new"),
-    ).where(F.col("_new").isNotNull())
-    long = all_snapshots_long(feed).select("snapshot", "cve_ent", "date", "daily")
-    old = long.join(pairs, F.col("snapshot") == F.col("_old")).select(
-        "_new", "cve_ent", "date", F.col("daily").alias("old")
-    )
-    new = long.select(F.col("snapshot").alias("_new"), "cve_ent", "date", F.col("daily").alias("new"))
-    joined = old.join(new, ["_new", "cve_ent", "date"], "inner")
-    changed = joined.where(~F.col("old").eqNullSafe(F.col("new")))
-    return changed.select(F.col("_new").alias("snapshot"), "cve_ent", "date", "old", "new")
+        F.col("snapshot").alias("earlier"), F.lead("snapshot").over(Window.orderBy("snapshot")).alias("snapshot")
+    ).where("snapshot IS NOT NULL")
+    days = day_columns(feed)
+    counts = ", ".join(f"CAST({quoted_name(name)} AS BIGINT)" for name, _ in days)
+    rows = feed.select("snapshot", F.col("cve_ent").cast("long").alias("cve_ent"), F.expr(f"array({counts})").alias("counts"))
+    old = rows.withColumnsRenamed({"snapshot": "earlier", "counts": "old_counts"}).join(pairs, "earlier")
+    dates = ", ".join(f"DATE'{day}'" for _, day in days)
+    changed = f"""inline(filter(
+        transform(array({dates}), (day, i) -> struct(day AS date, old_counts[i] AS old, counts[i] AS new)),
+        d -> d.date < to_date(earlier, 'yyyyMMdd') AND NOT (d.old <=> d.new)
+    ))"""
+    return rows.join(old, ["snapshot", "cve_ent"]).selectExpr("snapshot", "cve_ent", changed)
 
 
 def merge_snapshots(panel: DataFrame | None, snapshots: DataFrame) -> DataFrame:
