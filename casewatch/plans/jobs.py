@@ -4,7 +4,7 @@ Output layout below an output folder ``out`` (by default
 ``<spark.checkpoint.dir>/casewatch/reports``), one run folder per run time:
 
     <out>/<yyyyMMddTHHmmss>/<version>/<report>/rows/   report rows (Parquet)
-    <out>/<yyyyMMddTHHmmss>/<version>/<report>/csv/    published CSV (one file)
+    <out>/<yyyyMMddTHHmmss>/<version>/<report>/csv/    published CSV, in order
     <out>/<yyyyMMddTHHmmss>/<version>/_status/         one row per report: ok or why not
     <out>/_versions/                                   finished runs, append only
 
@@ -261,8 +261,8 @@ def us_reports(spark: SparkSession, reports: DataFrame, census: DataFrame, run:
 
     def joined() -> DataFrame:
         if "joined" not in state:
-            lines = us.collapsed_lines(us.unstamped_window_lines(reports, as_of), dated=True)
-            state["joined"] = store(us.joined_lines(lines, census), f"{run}/_work/us_joined")
+            lines = us.coded_lines(us.unstamped_window_lines(reports, as_of))
+            state["joined"] = store(us.joined_days(us.joined_lines(lines, census)), f"{run}/_work/us_joined")
         return state["joined"]
 
     def states() -> DataFrame:
@@ -277,7 +277,7 @@ def us_reports(spark: SparkSession, reports: DataFrame, census: DataFrame, run:
     def counties() -> DataFrame:
         panel = us.county_daily_panel(joined()).withColumnRenamed("confirmed", "cases")
         detail = us.incidence_detail(panel, "combined_key")
-        labels = panel.select("combined_key")
+        labels = joined().where(~F.col("unassigned")).select("combined_key")
         report = trailing_days(detail, first).select(F.col("combined_key").alias("location"), "date", "incidence")
         rows = publish_report(report, f"{run}/{names['county']}", labels)
         runner.results.append(_as_result(rows, names["county"]))
@@ -468,7 +468,7 @@ def world_summary_from_published(
     the look-back table, each written as CSV."""
     out = out or default_output(spark)
     run = new_version(out, as_of) + "/published"
-    report = world.country_incidence(read_table(spark, tables_dir, "country_rates"), as_of)
+    report = store(world.country_incidence(read_table(spark, tables_dir, "country_rates"), as_of), f"{run}/country/rows")
     publish_wide_csv(report, f"{run}/country/csv")
     long = store(read_wide_report(spark, f"{run}/country/csv"), f"{run}/_work/country_read_back")
     anchors = collect_anchors(anchor_dates(long))
@@ -490,14 +490,14 @@ def world_summary_from_published(
 
 
 def wide_report_publish(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Publish the US state report as one wide CSV and read the file back
+    """Publish the US state report as a wide CSV and read it back
     as long rows: the round trip of the publisher."""
     folder = fresh_dir(spark, "wide-report")
     report = us.state_incidence(
         read_table(spark, tables_dir, "county_reports"), read_table(spark, tables_dir, "county_population"), as_of
     )
-    publish_wide_csv(report, folder)
-    return read_wide_report(spark, folder)
+    publish_wide_csv(store(report, f"{folder}/rows"), f"{folder}/csv")
+    return read_wide_report(spark, f"{folder}/csv")
 
 
 # Municipal panel upserts ----------------------------------------------------

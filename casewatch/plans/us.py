@@ -6,16 +6,15 @@ blank county code from the smallest code seen for the same combined key,
 joins the census on the code (unmatched lines vanish), sums per county or
 state and date, and takes the 14-row change per location.
 
-Scale: the raw lines are first collapsed by a partial aggregate on
-``(combined_key, date, fips, state, unassigned)``; repeated lines become a
-count, so a county that floods the feed still yields at most a few rows per
-day.  The key repair is a window over those collapsed rows, the census is a
-broadcast dimension (size-checked), and the county sums and 14-row change
-reuse the key's hash partitioning without another shuffle.  States add one
-small shuffle of daily totals.
-
-``keys`` (default none) are extra leading partition keys, such as a run
-date when several runs are computed in one plan.
+Scale: a line with a code goes straight to the census, a broadcast dimension
+(size-checked), and into map-side sums per county or state and file.  Only
+lines without a code are shuffled to meet the smallest code of their key, and
+those are collapsed first.  So states shuffle only their daily totals, and
+counties one summed row per day, however often a line repeats; the 14-row
+change then sorts nothing but those rows.
+
+Lines may carry ``runs``, the dates of the runs that see them, when several runs
+are computed in one plan.  They are not repeated per run: the totals are.
 """
 
 from __future__ import annotations
@@ -38,7 +37,14 @@ from casewatch.operators.panel import (
     trailing_days,
 )
 from casewatch.sources.census import keyed_census
-from casewatch.sources.county_reports import require_daily_files, us_lines, with_report_date
+from casewatch.sources.county_reports import (
+    FILE_DATE_FORMAT,
+    file_key,
+    report_date_of,
+    require_daily_files,
+    us_lines,
+    with_report_date,
+)
 from casewatch.sources.file_versions import of_versions
 
 # State and county reports keep dates after as_of minus this many days.
@@ -79,81 +85,87 @@ def repaired_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def collapsed_lines(lines: DataFrame, dated: bool = False) -> DataFrame:
-    """Lines collapsed per key, file, code, state and unassigned flag, with
-    repaired codes.
+def collapsed_lines(lines: DataFrame) -> DataFrame:
+    """Lines collapsed per key, file, code, state and unassigned flag.
 
     ``confirmed`` is the sum over the collapsed lines (NULL only if all were
     NULL) and ``lines`` how many there were, so that each repeated line still
-    counts once in every sum.  Lines may carry ``report_date`` or, still
-    unparsed, ``source_file``; the date is then parsed after collapsing.
-    ``dated`` says every file name is already known to be a valid date (a
-    run's own file list), so lines of other files need not be screened out:
-    that screen would otherwise be pushed below the collapse and parse a
-    date on every line.
+    counts once in every sum.
     """
-    return with_filled_codes(unrepaired_lines(lines, dated))
+    groups = ("combined_key", file_key(lines), "fips", "province_state", "unassigned")
+    return _counted(lines).groupBy(*groups).agg(F.sum("confirmed").alias("confirmed"), F.sum("lines").alias("lines"))
 
 
-def unrepaired_lines(lines: DataFrame, dated: bool = False, keys: Sequence[str] = ()) -> DataFrame:
-    """``collapsed_lines`` before codes are repaired, which takes the lines of all files."""
-    file_col = "report_date" if "report_date" in lines.columns else "source_file"
+def _counted(lines: DataFrame) -> DataFrame:
+    """Lines with a combined key, each counting once unless collapsed before."""
     lines = lines.where(F.col("combined_key").isNotNull())
+    if "lines" in lines.columns:
+        return lines
     unassigned = F.coalesce(F.col("admin2") == F.lit(UNASSIGNED), F.lit(False))
-    collapsed = lines.groupBy(
-        *keys, "combined_key", file_col, "fips", "province_state", unassigned.alias("unassigned")
-    ).agg(F.sum("confirmed").alias("confirmed"), F.count(F.lit(1)).alias("lines"))
-    if file_col == "source_file":
-        collapsed = with_report_date(collapsed)
-        if not dated:
-            collapsed = collapsed.where(F.col("report_date").isNotNull())
-    return collapsed
-
-
-def with_filled_codes(collapsed: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Adds ``fips_filled``: the code, or the smallest one of the same combined key."""
-    per_key = Window.partitionBy(*keys, "combined_key")
-    filled = F.coalesce(F.col("fips"), F.min("fips").over(per_key)).cast("long")
-    return collapsed.withColumn("fips_filled", filled)
-
-
-def joined_lines(collapsed: DataFrame, census: DataFrame) -> DataFrame:
-    """Collapsed lines joined (inner) to the keyed census on the repaired
-    code; ``population`` counts the census population once per line."""
+    return lines.withColumns({"unassigned": unassigned, "lines": F.lit(1).cast("long")})
+
+
+def coded_lines(lines: DataFrame) -> DataFrame:
+    """Adds ``fips_filled``: a line's code, or else the smallest one of its combined key.
+
+    Lines may be collapsed or not; those without a code come back collapsed.
+    With ``runs``, codes are taken from the lines that the same run sees, and a
+    line without a code is repeated for each of its runs.
+    """
+    lines = _counted(lines)
+    runs = ["runs"] if "runs" in lines.columns else []
+    columns = ["combined_key", file_key(lines), "province_state", "unassigned", *runs]
+    known, blank = lines.where("fips IS NOT NULL"), lines.where("fips IS NULL")
+    blank = blank.groupBy(*columns).agg(F.sum("confirmed").alias("confirmed"), F.sum("lines").alias("lines"))
+    smallest = known.groupBy("combined_key", *runs).agg(F.min("fips").alias("fips"))
+    match = ["combined_key"]
+    if runs:
+        match.append("run")
+        smallest = smallest.withColumn("run", F.explode("runs")).groupBy(*match).agg(F.min("fips").alias("fips"))
+        blank = blank.withColumn("run", F.explode("runs")).withColumn("runs", F.array("run"))
+    out = [*columns, F.col("fips").cast("long").alias("fips_filled"), "confirmed", "lines"]
+    return known.select(*out).unionByName(blank.join(smallest, match, "left").select(*out))
+
+
+def with_filled_codes(names: DataFrame) -> DataFrame:
+    """As ``coded_lines``, for the few distinct names and codes of each combined key."""
+    filled = F.coalesce(F.col("fips"), F.min("fips").over(Window.partitionBy("combined_key"))).cast("long")
+    return names.withColumn("fips_filled", filled)
+
+
+def joined_lines(coded: DataFrame, census: DataFrame) -> DataFrame:
+    """Coded lines joined (inner) to the keyed census on the repaired code;
+    ``population`` counts the census population once per line."""
     dim = keyed_census(census).select(F.col("fips").alias("fips_filled"), "population")
-    joined = collapsed.join(dim, "fips_filled", "inner")
+    joined = coded.join(dim, "fips_filled", "inner")
     return joined.withColumn("population", F.col("population") * F.col("lines"))
 
 
-def county_daily_panel(joined: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def _daily_sums(joined: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cases (NULL counts 0) and population per ``keys`` and date; file names are parsed after summing."""
+    measures = {"confirmed": "confirmed", "population": "population"}
+    totals = with_report_date(sum_to_parent(joined, [*keys, file_key(joined)], measures))
+    numbers = [F.col(m).cast("long").alias(m) for m in measures]
+    return totals.select(*keys, F.col("report_date").alias("date"), *numbers)
+
+
+def joined_days(joined: DataFrame) -> DataFrame:
+    """Joined lines summed per key, state, unassigned flag and date: what both reports can be made from."""
+    groups = ("combined_key", file_key(joined), "province_state", "unassigned")
+    sums = joined.groupBy(*groups).agg(F.sum("confirmed").alias("confirmed"), F.sum("population").alias("population"))
+    return with_report_date(sums)
+
+
+def county_daily_panel(joined: DataFrame) -> DataFrame:
     """Per combined key and date, without unassigned lines: summed cases
     (NULL counts 0) and census population."""
-    kept = joined.where(~F.col("unassigned"))
-    totals = sum_to_parent(
-        kept, [*keys, "combined_key", "report_date"], {"confirmed": "confirmed", "population": "population"}
-    )
-    return totals.select(
-        *keys,
-        "combined_key",
-        F.col("report_date").alias("date"),
-        F.col("confirmed").cast("long").alias("confirmed"),
-        F.col("population").cast("long").alias("population"),
-    )
+    return _daily_sums(joined.where(~F.col("unassigned")), ["combined_key"])
 
 
 def state_daily_totals(joined: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per state and date over the lines joined that day (unassigned lines
     included): summed cases and covered population."""
-    totals = sum_to_parent(
-        joined, [*keys, "province_state", "report_date"], {"confirmed": "confirmed", "population": "population"}
-    )
-    return totals.select(
-        *keys,
-        F.col("province_state").alias("state"),
-        F.col("report_date").alias("date"),
-        F.col("confirmed").cast("long").alias("confirmed"),
-        F.col("population").cast("long").alias("population"),
-    )
+    return _daily_sums(joined, [*keys, "province_state"]).withColumnRenamed("province_state", "state")
 
 
 def incidence_detail(totals: DataFrame, key: str, keys: Sequence[str] = (), rows: int = 14, out: str = "last14") -> DataFrame:
@@ -164,7 +176,7 @@ def incidence_detail(totals: DataFrame, key: str, keys: Sequence[str] = (), rows
 
 
 def _joined_for_run(reports: DataFrame, census: DataFrame, as_of: dt.datetime) -> DataFrame:
-    return joined_lines(collapsed_lines(unstamped_window_lines(reports, as_of), dated=True), census)
+    return joined_lines(coded_lines(unstamped_window_lines(reports, as_of)), census)
 
 
 def _first(as_of: dt.datetime) -> dt.date:
@@ -216,17 +228,18 @@ def incidence_by_level(reports: DataFrame, census: DataFrame, as_of: dt.datetime
 def all_dates_lines(reports: DataFrame) -> DataFrame:
     """US lines of every file in the feed, keyed by file; gaps between
     files are allowed and files not named by a date are skipped."""
-    return us_lines(reports, stamp=False)
+    lines = us_lines(reports, stamp=False)
+    return lines if "report_date" in lines.columns else lines.where(report_date_of("source_file").isNotNull())
 
 
 def state_incidence_all_dates(reports: DataFrame, census: DataFrame) -> DataFrame:
-    joined = joined_lines(collapsed_lines(all_dates_lines(reports)), census)
+    joined = joined_lines(coded_lines(all_dates_lines(reports)), census)
     totals = state_daily_totals(joined).withColumnRenamed("confirmed", "cases")
     return incidence_detail(totals, "state").select(F.col("state").alias("location"), "date", "incidence")
 
 
 def county_incidence_all_dates(reports: DataFrame, census: DataFrame) -> DataFrame:
-    joined = joined_lines(collapsed_lines(all_dates_lines(reports)), census)
+    joined = joined_lines(coded_lines(all_dates_lines(reports)), census)
     panel = county_daily_panel(joined).withColumnRenamed("confirmed", "cases")
     return incidence_detail(panel, "combined_key").select(
         F.col("combined_key").alias("location"), "date", "incidence"
@@ -306,11 +319,11 @@ def reporting_counties(reports: DataFrame) -> DataFrame:
 def unmatched_report_keys(reports: DataFrame, census: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Combined keys with lines lost at the census join: the smallest lost
     code (NULL if only blanks) and how many lines are lost."""
-    collapsed = collapsed_lines(unstamped_window_lines(reports, as_of), dated=True)
+    coded = coded_lines(unstamped_window_lines(reports, as_of))
     codes = (
         keyed_census(census).select(F.col("fips").alias("fips_filled")).distinct().withColumn("_matched", F.lit(True))
     )
-    marked = collapsed.join(codes, "fips_filled", "left")
+    marked = coded.join(codes, "fips_filled", "left")
     lost = marked.where(F.col("_matched").isNull())
     return lost.groupBy("combined_key").agg(
         F.min("fips_filled").alias("fips_filled"), F.sum("lines").cast("long").alias("lost_rows")
@@ -318,23 +331,25 @@ def unmatched_report_keys(reports: DataFrame, census: DataFrame, as_of: dt.datet
 
 
 def backfill_lines(reports: DataFrame, first_run: dt.date, last_run: dt.date, run_time: dt.time) -> DataFrame:
-    """Collapsed US lines assigned to every run date whose file range holds them.
+    """US lines with ``runs``, the run dates whose file range holds them.
 
-    A line of file date r belongs to the runs R with R-384 <= r <= R-2, so it
-    is repeated once per such run: every run sees exactly its own files.
-    Lines are collapsed before they are repeated.
+    A line of file date r belongs to the runs R with R-384 <= r <= R-2, so
+    every run sees exactly its own files.
     """
     first_as_of = dt.datetime.combine(first_run, run_time)
     last_as_of = dt.datetime.combine(last_run, run_time)
-    lo, _ = report_file_dates(first_as_of)
+    lo, newest = report_file_dates(first_as_of)
     _, hi = report_file_dates(last_as_of)
     require_daily_files(reports, lo, hi)
-    lines = unrepaired_lines(us_lines(reports, lo, hi, stamp=False), dated=True)
-    back_first = (first_as_of.date() - report_file_dates(first_as_of)[0]).days
-    back_last = (first_as_of.date() - report_file_dates(first_as_of)[1]).days
+    back_first, back_last = ((first_run - day).days for day in (lo, newest))
+    days = reports.sparkSession.range((hi - lo).days + 1).select(F.date_add(F.lit(lo), F.col("id").cast("int")).alias("report_date"))
     start = F.greatest(F.lit(first_run), F.date_add("report_date", back_last))
     stop = F.least(F.lit(last_run), F.date_add("report_date", back_first))
-    return lines.withColumn("as_of_date", F.explode(F.sequence(start, stop)))
+    files = days.select(
+        "report_date", F.concat(F.date_format("report_date", FILE_DATE_FORMAT), F.lit(".csv")).alias("source_file"), F.sequence(start, stop).alias("runs")
+    )
+    key = file_key(reports)
+    return us_lines(reports, lo, hi, stamp=False).join(files.select(key, "runs"), key)
 
 
 def state_incidence_backfill(
@@ -346,11 +361,11 @@ def state_incidence_backfill(
 
 
 def _state_runs(lines: DataFrame, census: DataFrame, sample: dt.datetime) -> DataFrame:
-    """The state report of each ``as_of_date`` that collapsed lines are assigned to; ``sample`` is the time of one run."""
-    keys = ["as_of_date"]
-    joined = joined_lines(with_filled_codes(lines, keys), census)
-    totals = state_daily_totals(joined, keys).withColumnRenamed("confirmed", "cases")
-    detail = incidence_detail(totals, "state", keys)
+    """The state report of each run that lines name in ``runs``; ``sample`` is the time of one run."""
+    totals = state_daily_totals(joined_lines(coded_lines(lines), census), ["runs"])
+    totals = totals.withColumn("as_of_date", F.explode("runs")).groupBy("as_of_date", "state", "date")
+    totals = totals.agg(F.sum("confirmed").alias("cases"), F.sum("population").alias("population"))
+    detail = incidence_detail(totals, "state", ["as_of_date"])
     keep_back = (sample.date() - _first(sample)).days
     kept = detail.where(F.col("date") >= F.date_sub("as_of_date", keep_back))
     return kept.select("as_of_date", F.col("state").alias("location"), "date", "incidence")
@@ -361,19 +376,18 @@ def state_incidence_revisions(lines: DataFrame, versions: DataFrame, census: Dat
 
     ``runs`` are the times of daily runs, in order.  ``lines`` holds the US
     lines of all file versions and ``versions`` the one of each file that
-    counts for a run's ``as_of_date``.  All runs are computed in one plan:
-    lines are collapsed per version and only then repeated for the runs that
-    see it.  A row that only one of two runs has is no revision.  A run without
+    counts for a run's ``as_of_date``.  All runs are computed in one plan, in
+    which each line names the runs that see its version.  A row that only one of two runs has is no revision.  A run without
     one of its daily files fails the job.
     """
     first_back, last_back = ((runs[0].date() - day).days for day in report_file_dates(runs[0]))
-    seen = with_report_date(versions).where(F.date_diff("as_of_date", "report_date").between(last_back, first_back))
+    seen = versions.where(F.date_diff("as_of_date", report_date_of("source_file")).between(last_back, first_back))
     found = {r["as_of_date"]: r["count"] for r in seen.groupBy("as_of_date").count().collect()}
     for run in runs:
         if missing := first_back - last_back + 1 - found.get(run.date(), 0):
             raise FeedError(f"{missing} daily report files missing for the run of {run.date()}")
-    collapsed = unrepaired_lines(lines, dated=True, keys=["published", "delivery"])
-    values = _state_runs(of_versions(collapsed, seen, "report_date"), census, runs[0])
+    seen = seen.groupBy("source_file", "published", "delivery").agg(F.sort_array(F.collect_set("as_of_date")).alias("runs"))
+    values = _state_runs(of_versions(lines, seen, "runs"), census, runs[0])
     previous = values.select(F.date_add("as_of_date", 1).alias("as_of_date"), "location", "date", F.col("incidence").alias("old_incidence"))
     both = values.withColumnRenamed("incidence", "new_incidence").join(previous, ["as_of_date", "location", "date"])
     changed = both.where(~F.col("old_incidence").eqNullSafe(F.col("new_incidence")))

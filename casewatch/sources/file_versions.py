@@ -52,12 +52,12 @@ def version_lines(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(f"{table_dir}/lines")
 
 
-def of_versions(lines: DataFrame, versions: DataFrame, file_key: str = "source_file") -> DataFrame:
-    """The lines that belong to one of ``versions``, once for each run."""
-    chosen = versions.select("as_of_date", *(F.col(c).alias(f"_{c}") for c in (file_key, "published", "delivery")))
-    same = (F.col(file_key) == F.col(f"_{file_key}")) & (F.col("delivery") == F.col("_delivery"))
+def of_versions(lines: DataFrame, versions: DataFrame, seen_by: str = "as_of_date") -> DataFrame:
+    """The lines that belong to one of ``versions``, once for each row of it, with its column ``seen_by``."""
+    chosen = versions.select(seen_by, *(F.col(c).alias(f"_{c}") for c in (*VERSION_COLUMNS, "delivery")))
+    same = (F.col("source_file") == F.col("_source_file")) & (F.col("delivery") == F.col("_delivery"))
     joined = lines.join(chosen, same & F.col("published").eqNullSafe(F.col("_published")))
-    return joined.drop(f"_{file_key}", "_published", "_delivery", "delivery")
+    return joined.drop("_source_file", "_published", "_delivery", "delivery")
 
 
 def lines_as_of(spark: SparkSession, table_dir: str, as_of: dt.datetime) -> DataFrame:

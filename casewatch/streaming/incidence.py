@@ -55,10 +55,16 @@ def _placeholders(buckets: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_buckets(locations: DataFrame, key: str) -> DataFrame:
+    """The report buckets of some locations, at most ``BUCKETS`` rows, found once."""
+    found = locations.where(F.col(key).isNotNull()).select(bucket_of(key).alias("bucket")).distinct().collect()
+    return locations.sparkSession.createDataFrame(found, "bucket int")
+
+
 def _county_update(all_lines: DataFrame, touched_keys: DataFrame, census: DataFrame, as_of: dt.datetime) -> DataFrame:
-    buckets = touched_keys.select(bucket_of("combined_key").alias("bucket")).distinct()
+    buckets = _distinct_buckets(touched_keys, "combined_key")
     lines = all_lines.withColumn("bucket", bucket_of("combined_key")).join(F.broadcast(buckets), "bucket", "left_semi")
-    panel = us.county_daily_panel(us.joined_lines(us.with_filled_codes(lines.drop("bucket")), census))
+    panel = us.county_daily_panel(us.joined_lines(us.coded_lines(lines), census))
     detail = us.incidence_detail(panel.withColumnRenamed("confirmed", "cases"), "combined_key")
     first = first_kept_date(as_of, us.RETENTION_DAYS, inclusive=False)
     report = trailing_days(detail, first).select(
@@ -68,21 +74,16 @@ def _county_update(all_lines: DataFrame, touched_keys: DataFrame, census: DataFr
 
 
 def _state_update(all_lines: DataFrame, touched_keys: DataFrame, census: DataFrame, as_of: dt.datetime) -> DataFrame:
-    touched_states = all_lines.join(touched_keys, "combined_key", "left_semi").select("province_state")
-    buckets = touched_states.where(F.col("province_state").isNotNull()).select(
-        bucket_of("province_state").alias("bucket")
-    ).distinct()
-    state_lines = all_lines.withColumn("bucket", bucket_of("province_state")).join(
-        F.broadcast(buckets), "bucket", "left_semi"
-    )
-    keys = state_lines.select("combined_key").distinct()
-    lines = all_lines.join(keys, "combined_key", "left_semi")
-    totals = us.state_daily_totals(us.joined_lines(us.with_filled_codes(lines), census))
-    totals = totals.withColumn("bucket", bucket_of("state")).join(F.broadcast(buckets), "bucket", "left_semi")
+    places = all_lines.select("combined_key", "province_state").distinct()
+    buckets = _distinct_buckets(places.join(touched_keys, "combined_key", "left_semi"), "province_state")
+    # A key's code may come from a line that names another state.
+    lines = us.coded_lines(all_lines).withColumn("bucket", bucket_of("province_state"))
+    lines = lines.join(F.broadcast(buckets), "bucket", "left_semi")
+    totals = us.state_daily_totals(us.joined_lines(lines, census))
     detail = us.incidence_detail(totals.withColumnRenamed("confirmed", "cases"), "state")
     first = first_kept_date(as_of, us.RETENTION_DAYS, inclusive=False)
     report = trailing_days(detail, first).select(
-        F.col("state").alias("location"), "date", "incidence", "bucket"
+        F.col("state").alias("location"), "date", "incidence", bucket_of("state").alias("bucket")
     )
     return report.unionByName(_placeholders(buckets))
 
@@ -100,7 +101,7 @@ def update_report(
     first, last = report_file_dates(as_of)
     kept = batch.where(F.col("report_date").between(F.lit(first), F.lit(last))).select(*LINE_COLUMNS)
     batch_path = f"{state_dir}/lines/batch={batch_id}"
-    us.unrepaired_lines(kept).write.mode("overwrite").parquet(batch_path)
+    us.collapsed_lines(kept).write.mode("overwrite").parquet(batch_path)
     new_lines = spark.read.parquet(batch_path)
     touched_keys = new_lines.select("combined_key").distinct()
     if not touched_keys.limit(1).collect():
