@@ -4,8 +4,8 @@ A report is computed long.  The wide CSV (a date column, then one column per
 location, blanks for missing cells) is built as text lines: each date's
 cells are gathered into a map keyed by location and laid out in the fixed
 header order.  This keeps any label valid as a header (dots, quotes, case
-variants) and never needs thousands of DataFrame columns.  The lines of one
-report are few (one per date), so they are written as a single ordered file.
+variants) and never needs thousands of DataFrame columns.  A report is written
+as one ordered file, or as several in a row if it is too large for one task.
 """
 
 from __future__ import annotations
@@ -19,6 +19,10 @@ from casewatch.functions.expressions import quoted_name
 from casewatch.config import fresh_dir
 
 
+# Cells of a wide CSV that one file holds, about 400 MB of text.
+CELLS_PER_FILE = 20_000_000
+
+
 def csv_field(c: Column) -> Column:
     """CSV text of a value: quoted when it holds a comma, quote or line
     break; blank when NULL."""
@@ -111,17 +115,27 @@ def publish_wide_csv(
     column: str = "location",
     value: str = "incidence",
     row_header: str = "date",
+    cells_per_file: int = CELLS_PER_FILE,
 ) -> None:
-    """Overwrite ``path`` with the report as one CSV file, rows in date
-    order."""
+    """Overwrite ``path`` with the report as CSV, rows in date order.
+
+    It is one file unless it has more than ``cells_per_file`` cells.  Then whole
+    rows fill one file after the other, in the order of the files' names, and
+    each file starts with the header.
+    """
     lines = wide_csv_lines(report, labels, row, column, value, row_header)
-    (
-        lines.repartition(1)
-        .sortWithinPartitions("_part", "_order")
-        .select("value")
-        .write.mode("overwrite")
-        .text(path)
-    )
+    sizes = report.groupBy(F.col(row).cast("string").alias("_row")).count()
+    before = F.sum("count").over(Window.orderBy("_row")) - F.col("count")
+    places = sizes.select("_row", F.floor(before / cells_per_file).cast("int").alias("_file"))
+    files = sorted(r[0] for r in places.select("_file").distinct().collect())
+    if len(files) > 1:
+        own = (F.col("_part") == 1) & F.col("_order").eqNullSafe(F.col("_row"))
+        every = F.array(*map(F.lit, files))
+        placed = lines.join(places, own, "left").withColumn("_file", F.explode(F.when(F.col("_part") == 0, every).otherwise(F.array("_file"))))
+        lines = placed.repartitionById(files[-1] + 1, "_file")
+    else:
+        lines = lines.repartition(1)
+    lines.sortWithinPartitions("_part", "_order").select("value").write.mode("overwrite").text(path)
 
 
 def publish_csv(df: DataFrame, path: str, order: Sequence[str]) -> None:

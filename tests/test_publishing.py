@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import pathlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,6 +38,20 @@ def test_a_narrow_report_reads_back_in_full(spark, scratch):
     assert found == {(a, b): c for a, b, c in rows}
 
 
+def test_a_large_report_is_split_between_rows(spark, scratch):
+    places = spark.createDataFrame([("a",), ('b "x", y',), ("c",)], "location string")
+    days = spark.range(10).select(F.date_add(F.lit(dt.date(2021, 12, 28)), F.col("id").cast("int")).alias("date"), (F.col("id") / 4).alias("incidence"))
+    report = days.crossJoin(places).select("location", "date", "incidence")
+    publish_wide_csv(report, f"{scratch}/split", cells_per_file=9)
+    files = [path.read_text().splitlines() for path in sorted(pathlib.Path(f"{scratch}/split").glob("part-*"))]
+    assert [len(lines) for lines in files] == [4, 4, 4, 2]
+    assert {lines[0] for lines in files} == {'date,a,"b ""x"", y",c'}
+    dates = [line[:10] for lines in files for line in lines[1:]]
+    assert dates == sorted(set(dates)) and len(dates) == 10
+    back = read_wide_report(spark, f"{scratch}/split")
+    assert back.count() == 30 and back.exceptAll(report).count() == 0
+
+
 def test_a_daily_file_with_more_than_64_fields(spark, scratch):
     names = [f"c{i}" for i in range(80)] + ["FIPS", "Confirmed"]
     spark.createDataFrame([(",".join(names),), (",".join(["0"] * 80 + ["17", "5"]),)], "value string").coalesce(1).write.text(scratch + "/t")
