@@ -58,7 +58,8 @@ def _placeholders(buckets: DataFrame) -> DataFrame:
 def _distinct_buckets(locations: DataFrame, key: str) -> DataFrame:
     """The report buckets of some locations, at most ``BUCKETS`` rows, found once."""
     found = locations.where(F.col(key).isNotNull()).select(bucket_of(key).alias("bucket")).distinct().collect()
-    return locations.sparkSession.createDataFrame(found, "bucket int")
+    buckets = locations.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
+    return buckets.where(F.col("bucket").isin([r["bucket"] for r in found]))
 
 
 def _county_update(all_lines: DataFrame, touched_keys: DataFrame, census: DataFrame, as_of: dt.datetime) -> DataFrame:

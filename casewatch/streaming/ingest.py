@@ -48,7 +48,8 @@ FILE_DATE = r"(?:^|/)(?:[^/=]+=)?([0-9]{2}-[0-9]{2}-[0-9]{4})\.csv(?:/[^/]*)?$"
 
 
 def file_report_date(path: Column) -> Column:
-    text = F.regexp_extract(path, FILE_DATE, 1)
+    # The pattern needs the last two names only; long paths take long to search on every line.
+    text = F.regexp_extract(F.substring_index(path, "/", -2), FILE_DATE, 1)
     return F.when(text != "", F.try_to_date(text, "MM-dd-yyyy"))
 
 
