@@ -116,3 +116,15 @@ def test_panel_merge_takes_late_snapshots_in_one_version(spark, sf0001, scratch)
     late = _rows(jobs.merge_new_snapshots(feed, scratch))
     assert late == _rows(jobs.mx_snapshot_panel_merge(spark, sf0001, panel_dir=f"{scratch}/at-once"))
     assert spark.read.parquet(f"{scratch}/_applied").select("version").distinct().count() == 2
+
+
+def test_lines_are_not_repeated_for_the_runs_that_see_them(spark):
+    """Invented lines of one key: its code changes, and each run sees only the files of its own range."""
+    one, two = dt.date(2022, 1, 1), dt.date(2022, 1, 2)
+    rows = [(one, 5.0, 1, [one]), (two, 7.0, 2, [one, two]), (two, 7.0, 2, [one, two]), (two, None, 3, [one, two])]
+    schema = "report_date date, fips double, confirmed long, runs array<date>"
+    lines = spark.createDataFrame(rows, schema).selectExpr("*", "'k' AS combined_key", "'s' AS province_state", "'a' AS admin2")
+    found = us.coded_lines(lines).select("fips_filled", "confirmed", "lines", "runs").collect()
+    assert sorted(tuple(r) for r in found) == [
+        (5, 1, 1, [one]), (5, 3, 1, [one]), (7, 2, 1, [one, two]), (7, 2, 1, [one, two]), (7, 3, 1, [two])
+    ]
