@@ -11,6 +11,7 @@ from casewatch.operators.joins import join_population, lookup_region
 from casewatch.operators.lookback import anchor_dates, collect_anchors, lookback_table
 from casewatch.operators.order import ordered_positions
 from casewatch.operators.panel import (
+    dealt,
     exclude_values,
     fill_with_group_min,
     latest_record,
@@ -33,6 +34,7 @@ __all__ = [
     "anchor_dates",
     "collect_anchors",
     "consistent_cells",
+    "dealt",
     "distinct_labels",
     "exclude_values",
     "fill_with_group_min",

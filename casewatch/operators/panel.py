@@ -15,10 +15,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Rows of a panel that one task sorts and sums.
+ROWS_PER_TASK = 400_000
+
+
 def _keys(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
+def dealt(df: DataFrame, keys: str | Sequence[str], rows: int) -> DataFrame:
+    """Deals a table of about ``rows`` rows into tasks by location.
+
+    Sums and windows per location then need no further shuffle, and a longer
+    table has more tasks, not larger ones.  Use it where few rows share a key and
+    date, as summing them before the shuffle would only fill memory.
+    """
+    tasks = max(rows // ROWS_PER_TASK + 1, df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartition(tasks, *_keys(keys))
+
+
 def date_window(keys: str | Sequence[str], order: str = "date"):
     return Window.partitionBy(*_keys(keys)).orderBy(order)
 

@@ -7,11 +7,10 @@ joins the census on the code (unmatched lines vanish), sums per county or
 state and date, and takes the 14-row change per location.
 
 Scale: a line with a code goes straight to the census, a broadcast dimension
-(size-checked), and into map-side sums per county or state and file.  Only
-lines without a code are shuffled to meet the smallest code of their key, and
-those are collapsed first.  So states shuffle only their daily totals, and
-counties one summed row per day, however often a line repeats; the 14-row
-change then sorts nothing but those rows.
+(size-checked).  Only lines without a code are shuffled to meet the smallest
+code of their key, and those are collapsed first.  States shuffle only their
+daily totals.  Counties have hardly more lines than daily totals, so their lines
+are dealt once, into tasks of equal size that sum them and take the 14-row change.
 
 Lines may carry ``runs``, the dates of the runs that see them, when several runs
 are computed in one plan.  They are not repeated per run: the totals are.
@@ -29,6 +28,7 @@ from casewatch.functions.dates import first_kept_date, report_file_dates
 from casewatch.functions.expressions import per_capita_rate
 from casewatch.operators.checks import FeedError
 from casewatch.operators.panel import (
+    dealt,
     latest_record,
     previous_row_change,
     rolling_change,
@@ -179,6 +179,11 @@ def _joined_for_run(reports: DataFrame, census: DataFrame, as_of: dt.datetime) -
     return joined_lines(coded_lines(unstamped_window_lines(reports, as_of)), census)
 
 
+def by_county(joined: DataFrame, lines: DataFrame) -> DataFrame:
+    """Joined lines dealt by combined key; ``lines`` is the table they come from."""
+    return dealt(joined, "combined_key", lines.count())
+
+
 def _first(as_of: dt.datetime) -> dt.date:
     return first_kept_date(as_of, RETENTION_DAYS, inclusive=False)
 
@@ -197,7 +202,7 @@ def state_incidence(reports: DataFrame, census: DataFrame, as_of: dt.datetime) -
 
 
 def county_incidence_detail(reports: DataFrame, census: DataFrame, as_of: dt.datetime) -> DataFrame:
-    panel = county_daily_panel(_joined_for_run(reports, census, as_of)).withColumnRenamed("confirmed", "cases")
+    panel = county_panel_for_run(reports, census, as_of).withColumnRenamed("confirmed", "cases")
     detail = incidence_detail(panel, "combined_key")
     return trailing_days(detail, _first(as_of)).select(
         F.col("combined_key").alias("location"), "date", "cases", "population", "last14", "incidence"
@@ -216,7 +221,7 @@ def incidence_by_level(reports: DataFrame, census: DataFrame, as_of: dt.datetime
     joined = _joined_for_run(reports, census, as_of)
     first = _first(as_of)
     states = incidence_detail(state_daily_totals(joined).withColumnRenamed("confirmed", "cases"), "state")
-    counties = incidence_detail(county_daily_panel(joined).withColumnRenamed("confirmed", "cases"), "combined_key")
+    counties = incidence_detail(county_daily_panel(by_county(joined, reports)).withColumnRenamed("confirmed", "cases"), "combined_key")
     states = tag(trailing_days(states, first).select(F.col("state").alias("location"), "date", "incidence"), level="state")
     counties = tag(
         trailing_days(counties, first).select(F.col("combined_key").alias("location"), "date", "incidence"),
@@ -240,7 +245,7 @@ def state_incidence_all_dates(reports: DataFrame, census: DataFrame) -> DataFram
 
 def county_incidence_all_dates(reports: DataFrame, census: DataFrame) -> DataFrame:
     joined = joined_lines(coded_lines(all_dates_lines(reports)), census)
-    panel = county_daily_panel(joined).withColumnRenamed("confirmed", "cases")
+    panel = county_daily_panel(by_county(joined, reports)).withColumnRenamed("confirmed", "cases")
     return incidence_detail(panel, "combined_key").select(
         F.col("combined_key").alias("location"), "date", "incidence"
     )
@@ -248,7 +253,7 @@ def county_incidence_all_dates(reports: DataFrame, census: DataFrame) -> DataFra
 
 def county_panel_for_run(reports: DataFrame, census: DataFrame, as_of: dt.datetime) -> DataFrame:
     """``us_county_daily_panel``: combined_key, date, confirmed, population."""
-    return county_daily_panel(_joined_for_run(reports, census, as_of))
+    return county_daily_panel(by_county(_joined_for_run(reports, census, as_of), reports))
 
 
 def state_totals_for_run(reports: DataFrame, census: DataFrame, as_of: dt.datetime) -> DataFrame:
