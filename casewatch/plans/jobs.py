@@ -262,7 +262,8 @@ def us_reports(spark: SparkSession, reports: DataFrame, census: DataFrame, run:
     def joined() -> DataFrame:
         if "joined" not in state:
             lines = us.coded_lines(us.unstamped_window_lines(reports, as_of))
-            state["joined"] = store(us.joined_days(us.joined_lines(lines, census)), f"{run}/_work/us_joined")
+            joined = us.by_county(us.joined_lines(lines, census), reports)
+            state["joined"] = store(us.joined_days(joined), f"{run}/_work/us_joined")
         return state["joined"]
 
     def states() -> DataFrame:
@@ -275,7 +276,7 @@ def us_reports(spark: SparkSession, reports: DataFrame, census: DataFrame, run:
         return rows
 
     def counties() -> DataFrame:
-        panel = us.county_daily_panel(joined()).withColumnRenamed("confirmed", "cases")
+        panel = us.county_daily_panel(us.by_county(joined(), joined())).withColumnRenamed("confirmed", "cases")
         detail = us.incidence_detail(panel, "combined_key")
         labels = joined().where(~F.col("unassigned")).select("combined_key")
         report = trailing_days(detail, first).select(F.col("combined_key").alias("location"), "date", "incidence")

@@ -19,8 +19,8 @@ from casewatch.functions.expressions import quoted_name
 from casewatch.config import fresh_dir
 
 
-# Cells of a wide CSV that one file holds, about 400 MB of text.
-CELLS_PER_FILE = 20_000_000
+# Cells of a wide CSV that one file holds, about 80 MB of text.
+CELLS_PER_FILE = 4_000_000
 
 
 def csv_field(c: Column) -> Column:

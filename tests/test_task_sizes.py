@@ -55,3 +55,11 @@ def test_county_reports_get_more_tasks_with_more_lines(spark, small_tasks):
     values = {(r.location, r.date): r.incidence for r in report.collect()}
     assert len(values) == PLACES * DAYS
     assert values["c7, s, US", dt.date(2022, 1, 18)] == 13 * 7 and values["c7, s, US", dt.date(2021, 12, 20)] is None
+
+
+def test_a_published_report_has_files_of_bounded_size(spark, scratch):
+    days = spark.range(2001).select(F.date_add(F.lit(dt.date(2016, 1, 1)), F.col("id").cast("int")).alias("date"))
+    places = spark.range(2001).select(F.format_string("p%04d", "id").alias("location"), F.lit(1.0).alias("incidence"))
+    publish_wide_csv(days.crossJoin(places), scratch + "/wide")
+    files = [path.read_text().splitlines() for path in sorted(pathlib.Path(scratch, "wide").glob("part-*"))]
+    assert [len(lines) for lines in files] == [2001, 2]
