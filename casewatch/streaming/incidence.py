@@ -65,7 +65,7 @@ def _distinct_buckets(locations: DataFrame, key: str) -> DataFrame:
 def _county_update(all_lines: DataFrame, touched_keys: DataFrame, census: DataFrame, as_of: dt.datetime) -> DataFrame:
     buckets = _distinct_buckets(touched_keys, "combined_key")
     lines = all_lines.withColumn("bucket", bucket_of("combined_key")).join(F.broadcast(buckets), "bucket", "left_semi")
-    panel = us.county_daily_panel(us.joined_lines(us.coded_lines(lines), census))
+    panel = us.county_daily_panel(us.by_county(us.joined_lines(us.coded_lines(lines), census), all_lines))
     detail = us.incidence_detail(panel.withColumnRenamed("confirmed", "cases"), "combined_key")
     first = first_kept_date(as_of, us.RETENTION_DAYS, inclusive=False)
     report = trailing_days(detail, first).select(
@@ -112,8 +112,10 @@ def update_report(
         rows = _county_update(all_lines, touched_keys, census, as_of)
     else:
         rows = _state_update(all_lines, touched_keys, census, as_of)
+    # A bucket's rows come from all tasks, each of which would write a file of its own.
     (
-        rows.write.mode("overwrite")
+        rows.hint("rebalance", "bucket")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")
         .parquet(f"{state_dir}/report")

@@ -63,3 +63,10 @@ def test_a_published_report_has_files_of_bounded_size(spark, scratch):
     publish_wide_csv(days.crossJoin(places), scratch + "/wide")
     files = [path.read_text().splitlines() for path in sorted(pathlib.Path(scratch, "wide").glob("part-*"))]
     assert [len(lines) for lines in files] == [2001, 2]
+
+
+def test_a_stream_writes_one_file_per_bucket(spark, scratch):
+    incidence.update_report(spark, _lines(spark), 0, scratch, _census(spark), AS_OF, "county")
+    buckets = list(pathlib.Path(scratch, "report").glob("bucket=*"))
+    assert len(buckets) > 20 and {len(list(bucket.glob("*.parquet"))) for bucket in buckets} == {1}
+    assert incidence.read_report(spark, scratch).count() == PLACES * DAYS
