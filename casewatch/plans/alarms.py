@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casewatch.config import DEFAULT_AS_OF
+from casewatch.operators.panel import dealt
 from casewatch.plans import jobs
 from casewatch.sources.reports import publish_csv
 
@@ -21,7 +22,7 @@ def alarm_spells(panel: DataFrame, threshold: float = 2.0) -> DataFrame:
     spell's first and last date, its number of dates, its highest value and the
     first date with it, and whether it holds the place's last value.
     """
-    known = panel.where("incidence IS NOT NULL AND NOT isnan(incidence)")
+    known = dealt(panel.where("incidence IS NOT NULL AND NOT isnan(incidence)"), PLACE, panel.count())
     by_date = Window.partitionBy(*PLACE).orderBy("date")
     # Values below the level part the spells, so their count so far names a spell.
     marked = known.select(

@@ -57,6 +57,12 @@ def test_county_reports_get_more_tasks_with_more_lines(spark, small_tasks):
     assert values["c7, s, US", dt.date(2022, 1, 18)] == 13 * 7 and values["c7, s, US", dt.date(2021, 12, 20)] is None
 
 
+def test_alarm_spells_get_more_tasks_with_more_rows(spark, small_tasks):
+    spells = alarms.alarm_spells(_panel(spark), threshold=4.0)
+    assert spells.rdd.getNumPartitions() > small_tasks
+    assert spells.count() == PLACES * DAYS // 5
+
+
 def test_a_published_report_has_files_of_bounded_size(spark, scratch):
     days = spark.range(2001).select(F.date_add(F.lit(dt.date(2016, 1, 1)), F.col("id").cast("int")).alias("date"))
     places = spark.range(2001).select(F.format_string("p%04d", "id").alias("location"), F.lit(1.0).alias("incidence"))
