@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from casewatch.config import DEFAULT_AS_OF, fresh_dir
 from casewatch.operators.lookback import anchor_dates, collect_anchors, lookback_table
-from casewatch.operators.panel import latest_record
+from casewatch.operators.panel import dealt, latest_record
 from casewatch.plans import common, jobs, mexico, us
 from casewatch.sources.file_versions import add_versions, lines_as_of, version_lines, versions_for_runs
 from casewatch.sources.tables import read_table
@@ -58,7 +58,7 @@ def merge_run(spark: SparkSession, archive_dir: str, panel: DataFrame, run_date:
     rows = panel.select(*PANEL_KEY, "incidence", F.lit(run_date).alias("run_date"))
     before = read_archive(spark, archive_dir)
     if before is not None:
-        both = rows.unionByName(before)
+        both = dealt(rows.unionByName(before), PANEL_KEY[:2], panel.count() + before.count())
         rows = latest_record(both, PANEL_KEY, ["incidence"], order="run_date").select(*rows.columns)
     folder = jobs.new_version(archive_dir, dt.datetime.combine(run_date, RUN_TIME))
     rows.write.parquet(folder)

@@ -63,6 +63,14 @@ def test_alarm_spells_get_more_tasks_with_more_rows(spark, small_tasks):
     assert spells.count() == PLACES * DAYS // 5
 
 
+def test_a_merged_archive_gets_more_tasks_with_more_rows(spark, small_tasks, scratch):
+    for run in (dt.date(2022, 1, 25), dt.date(2022, 1, 26)):
+        history.merge_run(spark, scratch, _panel(spark), run)
+    archive = history.read_archive(spark, scratch)
+    assert len(archive.inputFiles()) > small_tasks
+    assert archive.count() == PLACES * DAYS and archive.where("run_date = DATE'2022-01-26'").count() == PLACES * DAYS
+
+
 def test_a_published_report_has_files_of_bounded_size(spark, scratch):
     days = spark.range(2001).select(F.date_add(F.lit(dt.date(2016, 1, 1)), F.col("id").cast("int")).alias("date"))
     places = spark.range(2001).select(F.format_string("p%04d", "id").alias("location"), F.lit(1.0).alias("incidence"))
