@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casewatch.config import DEFAULT_AS_OF
+from casewatch.operators.panel import dealt
 from casewatch.plans import jobs
 from casewatch.sources.reports import publish_csv
 
@@ -75,7 +76,8 @@ def forecasts(panel: DataFrame) -> DataFrame:
     are for judging the forecast.  Held-out forecasts use older rows only.
     """
     calendar = _calendar(panel)
-    valued = panel.where("incidence IS NOT NULL AND NOT isnan(incidence)").join(F.broadcast(calendar), ["level", "date"])
+    known = panel.where("incidence IS NOT NULL AND NOT isnan(incidence)")
+    valued = dealt(known.join(F.broadcast(calendar), ["level", "date"]), PLACE, panel.count())
     ways = F.array(*_ways())
     tried = _last_values(valued).join(F.broadcast(calendar), ["level", "block"]).withColumn("ways", ways)
     came = valued.select(*PLACE, "date", "incidence")

@@ -63,6 +63,11 @@ def test_alarm_spells_get_more_tasks_with_more_rows(spark, small_tasks):
     assert spells.count() == PLACES * DAYS // 5
 
 
+def test_forecasts_get_more_tasks_with_more_rows(spark, small_tasks):
+    plan = forecasts.forecasts(_panel(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert f", {PLACES * DAYS // 30 + 1}" in "".join(line for line in plan.splitlines() if "RepartitionByExpression" in line)
+
+
 def test_a_merged_archive_gets_more_tasks_with_more_rows(spark, small_tasks, scratch):
     for run in (dt.date(2022, 1, 25), dt.date(2022, 1, 26)):
         history.merge_run(spark, scratch, _panel(spark), run)
